@@ -191,6 +191,11 @@ def describe_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+DUPLICATE_LOG_ENTRIES_SQL = """
+SELECT request_id, count(*) AS n_entries FROM save_requests GROUP BY 1 HAVING count(*) > 1
+"""
+
+
 def duplicate_log_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Request ids logged more than once, with their number of entries."""
     log = load_warehouse_log(spark, folder)
@@ -198,6 +203,11 @@ def duplicate_log_entries(spark: SparkSession, folder: str) -> DataFrame:
     return counts.where(F.col("n_entries") > 1)
 
 
+DUPLICATE_LANDED_ROWS_SQL = """
+SELECT request_id, row_seq, count(*) AS n_copies FROM landed_rows GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+
 def duplicate_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """(request_id, row_seq) pairs delivered more than once, with their number of copies."""
     log = load_warehouse_log(spark, folder)

@@ -60,6 +60,9 @@ def _new_database(spark: SparkSession, prefix: str) -> str:
 # Scans
 
 
+CUSTOMER_SCAN_SQL = "SELECT * FROM customer"
+
+
 def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save ``customer`` into a fresh database and scan it back whole."""
     customer = read_source(spark, source_dir, "customer")
@@ -69,6 +72,9 @@ def table_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     return _columns(read_table(spark, db, "customer"), customer.columns)
 
 
+LARGE_FINISHED_ORDERS_SQL = "SELECT * FROM orders WHERE o_orderstatus = 'F' AND o_totalprice > 100000"
+
+
 def filtered_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders saved by status, read back through a predicate pushed to the scan."""
     orders = read_source(spark, source_dir, "orders")
@@ -85,6 +91,9 @@ def filtered_scan(spark: SparkSession, source_dir: str) -> DataFrame:
 # Creates and inserts
 
 
+ORDER_CUSTOMERS_SQL = "SELECT o_orderkey, o_custkey FROM orders"
+
+
 def align_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append rows whose columns arrive in another order; they land by name."""
     orders = read_source(spark, source_dir, "orders").select("o_orderkey", "o_custkey")
@@ -95,6 +104,9 @@ def align_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, db, "order_customers")
 
 
+NATION_TWICE_SQL = "SELECT * FROM nation UNION ALL SELECT * FROM nation"
+
+
 def save_create_or_insert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append twice to an absent table: the first save creates, the second inserts."""
     nation = read_source(spark, source_dir, "nation")
@@ -110,6 +122,9 @@ def save_create_or_insert(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, db, "nation")
 
 
+PART_SQL = "SELECT * FROM part"
+
+
 def create_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create a managed Parquet table from ``part``."""
     part = read_source(spark, source_dir, "part")
@@ -118,6 +133,13 @@ def create_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, db, "part")
 
 
+LINEITEM_BY_FLAGS_SQL = """
+SELECT l_orderkey, l_partkey, l_suppkey, l_linenumber, l_quantity, l_extendedprice, l_discount, l_tax,
+       NULLIF(l_returnflag, '') AS l_returnflag, NULLIF(l_linestatus, '') AS l_linestatus, l_shipdate
+FROM lineitem
+"""
+
+
 def create_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create ``lineitem`` partitioned by return flag, then line status."""
     lineitem = read_source(spark, source_dir, "lineitem")
@@ -128,6 +150,9 @@ def create_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     return _columns(read_table(spark, db, "lineitem"), lineitem.columns)
 
 
+OPEN_ORDERS_SQL = "SELECT * FROM orders WHERE o_orderstatus = 'O'"
+
+
 def overwrite_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save all orders, then replace them with the open ones."""
     orders = read_source(spark, source_dir, "orders")
@@ -137,6 +162,9 @@ def overwrite_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, db, "orders")
 
 
+ORDERS_PLUS_FINISHED_SQL = "SELECT * FROM orders UNION ALL SELECT * FROM orders WHERE o_orderstatus = 'F'"
+
+
 def append_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save all orders, then append the finished ones again; duplicates stay."""
     orders = read_source(spark, source_dir, "orders")
@@ -162,6 +190,9 @@ def _with_session_overwrite_mode(spark: SparkSession, preset: str, action: Calla
             spark.conf.set(key, previous)
 
 
+CLICK_EVENTS_SQL = "SELECT * FROM events WHERE event_type = 'click'"
+
+
 def overwrite_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overwrite a whole partitioned table with clicks; all other partitions disappear."""
     events = read_source(spark, source_dir, "events")
@@ -173,6 +204,13 @@ def overwrite_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     return _columns(read_table(spark, db, "events"), events.columns)
 
 
+RELOADED_EVENTS_SQL = """
+SELECT event_id, ts, user_id, NULLIF(event_type, '') AS event_type, value, props
+FROM events
+WHERE event_type IS DISTINCT FROM 'click' OR event_id % 2 = 0
+"""
+
+
 def overwrite_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reload only the click partition (even ids); other partitions stay; repeatable."""
     events = read_source(spark, source_dir, "events")
@@ -193,6 +231,13 @@ def overwrite_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return _columns(read_table(spark, db, "events"), events.columns)
 
 
+CLICKS_THEN_VIEWS_SQL = """
+SELECT * FROM events WHERE event_type = 'click'
+UNION ALL
+SELECT * FROM events WHERE event_type IN ('click', 'view')
+"""
+
+
 def append_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append clicks and views to a click-only partitioned table; the view partition is added."""
     events = read_source(spark, source_dir, "events")
@@ -203,6 +248,9 @@ def append_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     return _columns(read_table(spark, db, "events"), events.columns)
 
 
+TWO_FILE_ORDERS_SQL = "SELECT count(*) AS n_rows, CAST(2 AS BIGINT) AS n_files FROM orders"
+
+
 def bounded_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Save eight input partitions as two files; count rows and distinct files read back."""
     orders = read_source(spark, source_dir, "orders").repartition(8)
@@ -224,6 +272,9 @@ def bounded_files(spark: SparkSession, source_dir: str) -> DataFrame:
 # Write contracts
 
 
+SUPPLIER_SQL = "SELECT * FROM supplier"
+
+
 def schema_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """An overwrite missing a column is refused, naming it, and the table is unchanged."""
     supplier = read_source(spark, source_dir, "supplier")
@@ -235,6 +286,9 @@ def schema_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, db, "supplier")
 
 
+REGION_SQL = "SELECT * FROM region"
+
+
 def database_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """A save into a missing database is refused without creating it; it succeeds once created."""
     region = read_source(spark, source_dir, "region")
@@ -247,6 +301,9 @@ def database_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, name, "region")
 
 
+ORDERS_SQL = "SELECT * FROM orders"
+
+
 def partition_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     """An overwrite naming another partition column is refused; omitting it means 'as stored'."""
     orders = read_source(spark, source_dir, "orders")
@@ -263,6 +320,11 @@ def partition_contract(spark: SparkSession, source_dir: str) -> DataFrame:
 # Declared transformations
 
 
+ORDER_TARGETS_SQL = """
+SELECT o_orderkey, CASE WHEN o_orderstatus = 'F' THEN 'finished' ELSE 'other' END AS target FROM orders
+"""
+
+
 def multi_output(spark: SparkSession, source_dir: str) -> DataFrame:
     """One transformation writes finished and other orders to two tables."""
     orders = read_source(spark, source_dir, "orders")
@@ -284,6 +346,13 @@ def multi_output(spark: SparkSession, source_dir: str) -> DataFrame:
     return finished.unionByName(other)
 
 
+CUSTOMERS_PER_ORDER_COUNT_SQL = """
+SELECT n_orders, count(*) AS n_customers
+FROM (SELECT count(*) AS n_orders FROM orders GROUP BY o_custkey) t
+GROUP BY 1
+"""
+
+
 def chained_stages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orders per customer, then customers per order count, chained through a table."""
     orders = read_source(spark, source_dir, "orders")
@@ -335,6 +404,15 @@ def _segment_revenue_stages(spark: SparkSession, source_dir: str, db: str, stop_
 SEGMENT_REVENUE_COLUMNS = ["c_mktsegment", "order_year", "n_orders", "revenue"]
 
 
+SEGMENT_REVENUE_SQL = """
+SELECT c_mktsegment, CAST(year(o_orderdate) AS BIGINT) AS order_year, count(*) AS n_orders,
+       CAST(sum(CAST(o_totalprice AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM orders JOIN customer ON o_custkey = c_custkey
+WHERE o_orderstatus = 'F' AND o_totalprice > 100000
+GROUP BY 1, 2
+"""
+
+
 def segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue and count of large finished orders per market segment and order year.
 
@@ -363,6 +441,9 @@ def restart_segment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 # Databases and tables
 
 
+REGION_WITH_DESCRIPTION_SQL = "SELECT *, 'second' AS description FROM region"
+
+
 def upsert_database(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create a database twice, the second time with a description; tables are kept."""
     region = read_source(spark, source_dir, "region")
@@ -378,6 +459,9 @@ def _flags(spark: SparkSession, names: list[str], values: list[bool]) -> DataFra
     return spark.createDataFrame([tuple(values)], schema)
 
 
+LOOKUP_FLAGS_SQL = "SELECT false AS before_create, true AS after_create"
+
+
 def database_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether a database exists before and after creating it."""
     region = read_source(spark, source_dir, "region")
@@ -389,6 +473,9 @@ def database_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     return _flags(spark, ["before_create", "after_create"], [before, after])
 
 
+DROP_FLAGS_SQL = "SELECT true AS after_refusal, false AS after_drop"
+
+
 def drop_database_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """A drop is refused while a table remains; after dropping the table it succeeds."""
     region = read_source(spark, source_dir, "region")
@@ -402,6 +489,9 @@ def drop_database_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _flags(spark, ["after_refusal", "after_drop"], [after_refusal, database_exists(spark, db)])
 
 
+EXISTS_FLAGS_SQL = "SELECT false AS before_write, true AS after_write"
+
+
 def table_exists_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether a table exists before and after its first write."""
     region = read_source(spark, source_dir, "region")
@@ -411,6 +501,12 @@ def table_exists_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return _flags(spark, ["before_write", "after_write"], [before, table_exists(spark, db, "region")])
 
 
+NATION_COLUMNS_SQL = """
+SELECT * FROM (VALUES ('n_nationkey', 'int', false), ('n_name', 'string', false), ('n_regionkey', 'int', true))
+    t(column_name, data_type, is_partition)
+"""
+
+
 def describe_table_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of ``nation`` partitioned by region key, with type names and partition flags."""
     nation = read_source(spark, source_dir, "nation")
@@ -436,6 +532,9 @@ def _uri_text(uri):
     return F.regexp_replace(uri, "^file:/+", "file:///")
 
 
+CUSTOMER_COUNT_SQL = "SELECT count(*) AS n_rows FROM customer"
+
+
 def located_database(spark: SparkSession, source_dir: str) -> DataFrame:
     """A database in its own new directory under a chosen root; count rows whose file lies there."""
     customer = read_source(spark, source_dir, "customer")
@@ -451,6 +550,9 @@ def located_database(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+PURCHASES_PER_USER_SQL = "SELECT user_id, count(*) AS n_purchases FROM events WHERE event_type = 'purchase' GROUP BY 1"
+
+
 def scratch_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage purchases in a scratch database, publish counts per user, drop the scratch."""
     events = read_source(spark, source_dir, "events")
@@ -465,6 +567,13 @@ def scratch_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, published, "purchases_per_user")
 
 
+SUPPLIERS_PER_REGION_SQL = """
+SELECT r_regionkey, r_name, count(*) AS n_suppliers
+FROM supplier JOIN nation ON s_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey
+GROUP BY 1, 2
+"""
+
+
 def suppliers_per_region_chain(spark: SparkSession, source_dir: str) -> DataFrame:
     """Suppliers joined to nations in scratch, then to regions, counted and published."""
     supplier = read_source(spark, source_dir, "supplier")

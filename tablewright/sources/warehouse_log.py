@@ -35,6 +35,19 @@ LANDED_COLUMNS = (
 )
 
 
+# Declared schemas of the two logs that arrive continuously.
+LANDED_ROWS_SCHEMA = (
+    "request_id bigint, row_seq int, entity_key string, business_date date, region_code string, "
+    "event_ts timestamp, amount decimal(18,2), quantity bigint, currency string, note string, "
+    "attrs struct<channel:string,priority:int>, tags array<string>"
+)
+SAVE_REQUESTS_SCHEMA = (
+    "request_id bigint, run_id bigint, db_name string, table_name string, requested_ts timestamp, "
+    "write_mode string, write_format string, partition_cols array<string>, num_files int, "
+    "incoming_schema_json string"
+)
+
+
 @dataclass(frozen=True)
 class WarehouseLog:
     warehouse_dbs: DataFrame
@@ -45,6 +58,27 @@ class WarehouseLog:
     storage_files: DataFrame
 
 
+def read_log_stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+    """A streaming read of ``<folder>/<name>.parquet`` (a file or a directory of files) with a declared schema.
+
+    New files appearing under the dataset are picked up as they arrive.
+    """
+    base = folder.rstrip("/")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+    if _is_single_file(spark, f"{base}/{name}.parquet"):
+        # A stream source watches a directory: watch the folder for this one file name.
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)
+    return reader.parquet(f"{base}/{name}.parquet")
+
+
+def _is_single_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is one file rather than a directory, through Hadoop's file system API."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    path = hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and fs.getFileStatus(path).isFile()
+
+
 def load_warehouse_log(spark: SparkSession, folder: str) -> WarehouseLog:
     """Lazy reads of the six bookkeeping datasets stored as ``<folder>/<name>.parquet``."""
     return WarehouseLog(*(read_source(spark, folder, name) for name in LOG_TABLES))

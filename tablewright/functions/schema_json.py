@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablewright.operators.contracts import parse_schema_json, schema_differences, schema_signature
 
@@ -26,7 +27,7 @@ FIELD_SCHEMA = "array<struct<position:int,column_name:string,data_type:string,nu
 DIFF_SCHEMA = "array<struct<path:string,kind:string,stored_type:string,incoming_type:string>>"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _signature(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else schema_signature(t))
 
@@ -48,7 +49,7 @@ def _fields(text: str | None) -> str | None:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fields_json(texts: pd.Series) -> pd.Series:
     return texts.map(_fields)
 
@@ -66,7 +67,7 @@ def _diff(stored_text: str | None, incoming_text: str | None) -> str | None:
     )
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _diff_json(stored: pd.Series, incoming: pd.Series) -> pd.Series:
     return pd.Series([_diff(s, i) for s, i in zip(stored, incoming, strict=True)], dtype=object)
 

@@ -99,9 +99,17 @@ def drop_table(spark: SparkSession, database: str, table: str) -> None:
 
 
 def partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
-    """Stored partition columns of a table, in partitioning order."""
-    cols = spark.catalog.listColumns(qualified(database, table))
-    return [c.name for c in cols if c.isPartition]
+    """Stored partition columns of a table, in partitioning order.
+
+    Read from the ``# Partition Information`` section of ``DESCRIBE TABLE``:
+    one catalog command, several times cheaper than listing column objects.
+    """
+    rows = spark.sql(f"DESCRIBE TABLE {qualified(database, table)}").collect()
+    names = [r.col_name for r in rows]
+    if "# Partition Information" not in names:
+        return []
+    section = names[names.index("# Partition Information") + 1 :]
+    return [n for n in section if n and not n.startswith("#")]
 
 
 _DESCRIBE_SCHEMA = T.StructType(
@@ -116,8 +124,8 @@ _DESCRIBE_SCHEMA = T.StructType(
 def describe_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """One row per column: name, Spark simple type name, partition flag."""
     schema = spark.table(qualified(database, table)).schema
-    stored = {c.name: c.isPartition for c in spark.catalog.listColumns(qualified(database, table))}
-    rows = [(f.name, f.dataType.simpleString(), stored.get(f.name, False)) for f in schema]
+    parts = set(partition_columns(spark, database, table))
+    rows = [(f.name, f.dataType.simpleString(), f.name in parts) for f in schema]
     return spark.createDataFrame(rows, _DESCRIBE_SCHEMA)
 
 

@@ -85,9 +85,9 @@ def _layout(
     With a file count, the rows are repartitioned into that many tasks (by the
     partition columns when there are any); ``narrow`` uses ``coalesce`` instead,
     avoiding a shuffle at the price of narrowing the stage that computes the rows.
-    Without a count, a partitioned write is rebalanced on its partition
-    columns so that adaptive execution sizes the files and splits hot
-    partitions, instead of every task writing a small file per partition.
+    Without a count and with ``rebalance``, a partitioned write is
+    rebalanced on its partition columns so that adaptive execution sizes the
+    files and splits hot partitions.
     """
     if num_files is not None:
         if narrow:
@@ -139,14 +139,18 @@ def save(
     num_files: int | None = None,
     bound_files: bool | None = None,
     narrow: bool = False,
-    rebalance: bool = True,
+    rebalance: bool = False,
 ) -> SaveResult:
     """Create ``database.table`` from ``df`` or write ``df`` into it.
 
     ``partition_cols`` is used on creation; for an existing table it may be
     omitted (meaning "as stored") or must equal the stored list, in order.
     ``num_files`` bounds the number of output files; ``bound_files=True``
-    without a count raises.
+    without a count raises. ``rebalance=True`` shuffles a partitioned write
+    on its partition columns first, so that adaptive execution sizes the
+    files: worth its shuffle when the rows are spread over many partition
+    values (otherwise every task writes a small file per value), not for a
+    few low-cardinality values.
     """
     check_identifier(database, "database")
     check_identifier(table, "table")

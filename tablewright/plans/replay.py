@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from tablewright.operators.catalog import create_located_database
 from tablewright.operators.writer import save
+from tablewright.plans.graph import ensure_checkpoint_dir
 from tablewright.plans.save_log import refused_rows, validate_requests
 from tablewright.sources.reader import read_table
 from tablewright.sources.warehouse_log import LANDED_COLUMNS, WarehouseLog, load_warehouse_log
@@ -60,6 +61,26 @@ def accepted_requests(judged: DataFrame, as_of: dt.datetime | None = None) -> Da
     )
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the session's checkpoint directory and read it from there.
+
+    Used for the request-level verdicts that several branches of a replay
+    plan consume, so that validation (and its schema UDF) runs once, and a
+    lost executor does not send the job back to the raw log.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def judged_and_accepted(log: WarehouseLog, as_of: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Request verdicts, materialised once, and the accepted requests among them."""
+    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    verdicts = materialised(
+        judged.select("request_id", "table_id", "accepted", "reason", "mode", "requested_ts", "stored_partition_cols")
+    )
+    return verdicts, accepted_requests(verdicts, as_of)
+
+
 def _stored_value(name: str, dtype: T.DataType) -> Column:
     """A landed column as stored: an empty string in a partition column becomes null."""
     col = F.col(name)
@@ -125,8 +146,7 @@ def surviving_rows(accepted: DataFrame, rows: DataFrame) -> DataFrame:
 
 def final_contents(log: WarehouseLog, as_of: dt.datetime | None = None) -> DataFrame:
     """Stored rows of every catalog table after the accepted saves (at or before ``as_of``)."""
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    accepted = accepted_requests(judged, as_of)
+    _, accepted = judged_and_accepted(log, as_of)
     return surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
 
 
@@ -147,11 +167,10 @@ def replay_save_requests(spark: SparkSession, folder: str) -> DataFrame:
     be started again.
     """
     log = load_warehouse_log(spark, folder)
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    accepted = accepted_requests(judged)
+    judged, accepted = judged_and_accepted(log)
     final = surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
     db = create_located_database(spark, "replay")
-    save(_clustered(final.select(*REPLAY_COLUMNS)), db, "replayed_rows", rebalance=False)
+    save(_clustered(final.select(*REPLAY_COLUMNS)), db, "replayed_rows")
     save(refused_rows(judged, log.landed_rows), db, "quarantined_rows")
     return read_table(spark, db, "replayed_rows")
 
@@ -174,7 +193,7 @@ AS_OF_INSTANT = dt.datetime(2026, 4, 1, tzinfo=dt.UTC)
 def table_state(log: WarehouseLog, table_id: int, as_of: dt.datetime) -> DataFrame:
     """Rows of one table as they stood at ``as_of``."""
     judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    accepted = accepted_requests(judged, as_of).where(F.col("table_id") == F.lit(table_id))
+    accepted = materialised(accepted_requests(judged, as_of).where(F.col("table_id") == F.lit(table_id)))
     rows = surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
     return rows.select(*REPLAY_COLUMNS[1:])
 
@@ -196,7 +215,8 @@ def entity_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("amount").isNull()).alias("n_null_amount"),
     )
     db = create_located_database(spark, "entity_daily_totals")
-    save(totals, db, "entity_daily_totals", partition_cols=["business_date"])
+    # The totals are small next to the rows; rebalancing them on the day keeps one file set per day.
+    save(totals, db, "entity_daily_totals", partition_cols=["business_date"], rebalance=True)
     return read_table(spark, db, "entity_daily_totals").select(
         "table_id", "entity_key", "business_date", "n_rows", "total_amount", "n_null_amount"
     )
@@ -205,8 +225,7 @@ def entity_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 def table_sizes_after_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalog table: stored rows, partitions and last applied request after the replay."""
     log = load_warehouse_log(spark, folder)
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    accepted = accepted_requests(judged)
+    _, accepted = judged_and_accepted(log)
     final = surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
     sizes = final.groupBy("table_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_distinct("partition_key").alias("_partitions")
@@ -266,8 +285,7 @@ def row_groups(accepted: DataFrame, rows: DataFrame, measures: dict[str, Column]
 def reload_row_losses(spark: SparkSession, folder: str) -> DataFrame:
     """For each accepted overwrite or reload: stored rows it removed and rows it wrote."""
     log = load_warehouse_log(spark, folder)
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    accepted = accepted_requests(judged)
+    _, accepted = judged_and_accepted(log)
     rows = stored_rows(accepted, log.landed_rows)
     groups = row_groups(accepted, rows, {"n": F.count(F.lit(1))})
     removed = (
@@ -313,8 +331,7 @@ def point_in_time_reads(spark: SparkSession, folder: str) -> DataFrame:
     the driver to build one column expression each.
     """
     log = load_warehouse_log(spark, folder)
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    accepted = accepted_requests(judged)
+    _, accepted = judged_and_accepted(log)
     rows = stored_rows(accepted, log.landed_rows)
 
     reads = log.job_runs.select("run_id", "started_ts", F.explode("inputs").alias("i")).select(

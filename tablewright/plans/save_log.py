@@ -103,7 +103,7 @@ def validate_requests(save_requests: DataFrame, table_defs: DataFrame, warehouse
     databases = databases.withColumn("_db_found", F.lit(True))
     requests = requests.join(databases, "_db_key", "left")
 
-    incoming = signatures(requests, "incoming_schema_json").withColumnRenamed("signature", "_incoming_sig")
+    incoming = signatures(save_requests, "incoming_schema_json").withColumnRenamed("signature", "_incoming_sig")
     stored = signatures(table_defs.select(F.col("schema_json").alias("stored_schema_json")), "stored_schema_json")
     stored = stored.withColumnRenamed("signature", "_stored_sig")
     judged = requests.join(incoming, "incoming_schema_json", "left").join(stored, "stored_schema_json", "left")

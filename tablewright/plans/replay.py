@@ -26,10 +26,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablewright.functions.windows import hour_bucket, next_marked, running_sum
 from tablewright.operators.catalog import create_located_database
 from tablewright.operators.writer import save
 from tablewright.plans.graph import ensure_checkpoint_dir
@@ -268,16 +269,20 @@ def row_groups(accepted: DataFrame, rows: DataFrame, measures: dict[str, Column]
     groups = rows.groupBy("table_id", "request_id", "mode", ORDER, "partition_key").agg(
         *[m.alias(name) for name, m in measures.items()]
     )
-    later = Window.rowsBetween(1, Window.unboundedFollowing)
-    by_partition = later.partitionBy("table_id", "partition_key").orderBy(ORDER)
-    groups = groups.withColumn(
-        "_next_reload", F.min(F.when(F.col("mode") == "overwrite_partitions", F.col(ORDER))).over(by_partition)
-    )
-    by_table = later.partitionBy("table_id").orderBy(ORDER)
-    next_full = accepted.select(
-        "request_id",
-        F.min(F.when(F.col("mode") == "overwrite", F.col(ORDER))).over(by_table).alias("_next_full"),
+    # Windows run per (table, hour of request) so that a table taking most of
+    # the log never lands in a single task.
+    bucket = hour_bucket(F.col(f"{ORDER}.ts"))
+    groups = next_marked(
+        groups, ["table_id", "partition_key"], ORDER, F.col("mode") == "overwrite_partitions", bucket, "_next_reload"
     )
+    next_full = next_marked(
+        accepted.select("request_id", "table_id", "mode", ORDER),
+        ["table_id"],
+        ORDER,
+        F.col("mode") == "overwrite",
+        bucket,
+        "_next_full",
+    ).select("request_id", "_next_full")
     groups = groups.join(next_full, "request_id")
     return groups.withColumn("killer", F.least("_next_full", "_next_reload")).drop("_next_full", "_next_reload")
 
@@ -374,12 +379,8 @@ def point_in_time_reads(spark: SparkSession, folder: str) -> DataFrame:
         "run_id",
         "param",
     )
-    running = Window.partitionBy("table_id", "p").orderBy("ts", "kind").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     stood = (
-        events.unionByName(probes)
-        .withColumn("n", F.sum("delta").over(running))
+        running_sum(events.unionByName(probes), ["table_id", "p"], ["ts", "kind"], "delta", hour_bucket(F.col("ts")), "n")
         .where(F.col("kind") == 1)
         .select("run_id", "param", "p", "n")
     )

@@ -16,8 +16,10 @@ def load_raw(rows: DataFrame, database: str, table: str = "raw_landed_rows") ->
     The first load creates the table partitioned by ``business_date``; later
     loads are schema-checked against it and replace only the days present in
     the rows, so loading the same input twice leaves the table as one load did.
+    Rows are rebalanced on the day first: late rows spread every input task
+    over many days, and without it each task would write a small file per day.
     """
-    save(rows, database, table, mode="overwrite_partitions", partition_cols=["business_date"])
+    save(rows, database, table, mode="overwrite_partitions", partition_cols=["business_date"], rebalance=True)
 
 
 def ingest_landed_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,9 +47,9 @@ def log_order() -> Column:
     return F.struct(F.col("requested_ts").alias("ts"), F.col("request_id").alias("id"))
 
 
-def accepted_requests(judged: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
+def accepted_requests(checked: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Accepted requests with target, effective mode, stored partitioning and log position."""
-    accepted = judged.where("accepted")
+    accepted = checked.where("accepted")
     if as_of is not None:
         accepted = accepted.where(F.col("requested_ts") <= F.lit(as_of))
     return accepted.select(
@@ -65,7 +65,7 @@ def accepted_requests(judged: DataFrame, as_of: dt.datetime | None = None) -> Da
 def materialised(df: DataFrame) -> DataFrame:
     """Write ``df`` once to the session's checkpoint directory and read it from there.
 
-    Used for the request-level verdicts that several branches of a replay
+    Used for the request-level decisions that several branches of a replay
     plan consume, so that validation (and its schema UDF) runs once, and a
     lost executor does not send the job back to the raw log.
     """
@@ -73,13 +73,13 @@ def materialised(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def judged_and_accepted(log: WarehouseLog, as_of: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Request verdicts, materialised once, and the accepted requests among them."""
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    verdicts = materialised(
-        judged.select("request_id", "table_id", "accepted", "reason", "mode", "requested_ts", "stored_partition_cols")
+def decisions_and_accepted(log: WarehouseLog, as_of: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
+    """Request decisions, materialised once, and the accepted requests among them."""
+    checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    decisions = materialised(
+        checked.select("request_id", "table_id", "accepted", "reason", "mode", "requested_ts", "stored_partition_cols")
     )
-    return verdicts, accepted_requests(verdicts, as_of)
+    return decisions, accepted_requests(decisions, as_of)
 
 
 def _stored_value(name: str, dtype: T.DataType) -> Column:
@@ -147,7 +147,7 @@ def surviving_rows(accepted: DataFrame, rows: DataFrame) -> DataFrame:
 
 def final_contents(log: WarehouseLog, as_of: dt.datetime | None = None) -> DataFrame:
     """Stored rows of every catalog table after the accepted saves (at or before ``as_of``)."""
-    _, accepted = judged_and_accepted(log, as_of)
+    _, accepted = decisions_and_accepted(log, as_of)
     return surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
 
 
@@ -168,20 +168,20 @@ def replay_save_requests(spark: SparkSession, folder: str) -> DataFrame:
     be started again.
     """
     log = load_warehouse_log(spark, folder)
-    judged, accepted = judged_and_accepted(log)
+    checked, accepted = decisions_and_accepted(log)
     final = surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
     db = create_located_database(spark, "replay")
     save(_clustered(final.select(*REPLAY_COLUMNS)), db, "replayed_rows")
-    save(refused_rows(judged, log.landed_rows), db, "quarantined_rows")
+    save(refused_rows(checked, log.landed_rows), db, "quarantined_rows")
     return read_table(spark, db, "replayed_rows")
 
 
 def quarantine_refused_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Landed rows of refused requests with the refusal reason, saved as their own table."""
     log = load_warehouse_log(spark, folder)
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
     db = create_located_database(spark, "quarantine")
-    save(refused_rows(judged, log.landed_rows), db, "quarantined_rows")
+    save(refused_rows(checked, log.landed_rows), db, "quarantined_rows")
     return read_table(spark, db, "quarantined_rows")
 
 
@@ -193,8 +193,8 @@ AS_OF_INSTANT = dt.datetime(2026, 4, 1, tzinfo=dt.UTC)
 
 def table_state(log: WarehouseLog, table_id: int, as_of: dt.datetime) -> DataFrame:
     """Rows of one table as they stood at ``as_of``."""
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    accepted = materialised(accepted_requests(judged, as_of).where(F.col("table_id") == F.lit(table_id)))
+    checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    accepted = materialised(accepted_requests(checked, as_of).where(F.col("table_id") == F.lit(table_id)))
     rows = surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
     return rows.select(*REPLAY_COLUMNS[1:])
 
@@ -226,7 +226,7 @@ def entity_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 def table_sizes_after_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalog table: stored rows, partitions and last applied request after the replay."""
     log = load_warehouse_log(spark, folder)
-    _, accepted = judged_and_accepted(log)
+    _, accepted = decisions_and_accepted(log)
     final = surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
     sizes = final.groupBy("table_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_distinct("partition_key").alias("_partitions")
@@ -290,7 +290,7 @@ def row_groups(accepted: DataFrame, rows: DataFrame, measures: dict[str, Column]
 def reload_row_losses(spark: SparkSession, folder: str) -> DataFrame:
     """For each accepted overwrite or reload: stored rows it removed and rows it wrote."""
     log = load_warehouse_log(spark, folder)
-    _, accepted = judged_and_accepted(log)
+    _, accepted = decisions_and_accepted(log)
     rows = stored_rows(accepted, log.landed_rows)
     groups = row_groups(accepted, rows, {"n": F.count(F.lit(1))})
     removed = (
@@ -336,7 +336,7 @@ def point_in_time_reads(spark: SparkSession, folder: str) -> DataFrame:
     the driver to build one column expression each.
     """
     log = load_warehouse_log(spark, folder)
-    _, accepted = judged_and_accepted(log)
+    _, accepted = decisions_and_accepted(log)
     rows = stored_rows(accepted, log.landed_rows)
 
     reads = log.job_runs.select("run_id", "started_ts", F.explode("inputs").alias("i")).select(

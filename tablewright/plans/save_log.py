@@ -1,9 +1,9 @@
-"""Judging the save log: which logged save calls the write layer accepts, and why not.
+"""Checking the save log: which logged save calls the write layer accepts, and why not.
 
 Every check the writer applies before touching a table is restated here as
 column expressions over the whole log, so the log can be audited, its refused
 rows quarantined and its accepted requests replayed without running one write
-per request. A request is judged once even when it was logged twice.
+per request. A request is checked once even when it was logged twice.
 
 Checks, in order; the first that fails names the refusal:
 
@@ -91,7 +91,7 @@ def _reason(live_db: Column, same_schema: Column) -> Column:
 
 
 def validate_requests(save_requests: DataFrame, table_defs: DataFrame, warehouse_dbs: DataFrame) -> DataFrame:
-    """Every distinct request with its target and verdict.
+    """Every distinct request with its target and decision.
 
     Adds ``table_id``, ``stored_partition_cols``, ``accepted``, ``reason`` and
     ``mode`` (the effective write mode, null meaning overwrite) to the request
@@ -106,7 +106,7 @@ def validate_requests(save_requests: DataFrame, table_defs: DataFrame, warehouse
     incoming = signatures(save_requests, "incoming_schema_json").withColumnRenamed("signature", "_incoming_sig")
     stored = signatures(table_defs.select(F.col("schema_json").alias("stored_schema_json")), "stored_schema_json")
     stored = stored.withColumnRenamed("signature", "_stored_sig")
-    judged = requests.join(incoming, "incoming_schema_json", "left").join(stored, "stored_schema_json", "left")
+    checked = requests.join(incoming, "incoming_schema_json", "left").join(stored, "stored_schema_json", "left")
 
     live_db = F.coalesce(F.col("_db_found"), F.lit(False)) & (
         F.col("_dropped_ts").isNull() | (F.col("_dropped_ts") > F.col("requested_ts"))
@@ -114,7 +114,7 @@ def validate_requests(save_requests: DataFrame, table_defs: DataFrame, warehouse
     same_schema = F.coalesce(F.col("_incoming_sig") == F.col("_stored_sig"), F.lit(False))
     reason = _reason(live_db, same_schema)
     return (
-        judged.withColumn("reason", reason)
+        checked.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
         .withColumn("mode", F.coalesce(F.col("write_mode"), F.lit("overwrite")))
         .drop("_db_key", "_table_key", "_db_found", "_dropped_ts", "_incoming_sig", "_stored_sig")
@@ -122,10 +122,10 @@ def validate_requests(save_requests: DataFrame, table_defs: DataFrame, warehouse
 
 
 def validate_save_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Verdict for every logged save request: accepted or the first failing check."""
+    """Decision for every logged save request: accepted or the first failing check."""
     log = load_warehouse_log(spark, folder)
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    return judged.select("request_id", "table_id", "accepted", "reason")
+    checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    return checked.select("request_id", "table_id", "accepted", "reason")
 
 
 def outcome(reason: Column) -> Column:
@@ -135,23 +135,23 @@ def outcome(reason: Column) -> Column:
 def outcomes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily (UTC) counts of requests by validation outcome."""
     log = load_warehouse_log(spark, folder)
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    return judged.groupBy(
+    checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    return checked.groupBy(
         utc_date(F.col("requested_ts")).alias("request_date"), outcome(F.col("reason")).alias("outcome")
     ).agg(F.count(F.lit(1)).alias("n_requests"))
 
 
-def refused_rows(judged: DataFrame, landed_rows: DataFrame) -> DataFrame:
+def refused_rows(checked: DataFrame, landed_rows: DataFrame) -> DataFrame:
     """Landed rows of refused requests, tagged with the reason; repeated rows kept."""
-    refused = judged.where(~F.col("accepted")).select("request_id", "reason")
+    refused = checked.where(~F.col("accepted")).select("request_id", "reason")
     return landed_rows.join(refused, "request_id").select("request_id", "row_seq", "entity_key", "reason")
 
 
 def request_lag_days(spark: SparkSession, folder: str) -> DataFrame:
     """How many whole days the rows of accepted saves trail their request, per target table."""
     log = load_warehouse_log(spark, folder)
-    judged = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
-    accepted = judged.where("accepted").select("request_id", "table_id", "requested_ts")
+    checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    accepted = checked.where("accepted").select("request_id", "table_id", "requested_ts")
     rows = log.landed_rows.select("request_id", "business_date").join(accepted, "request_id")
     lag = F.datediff(utc_date(F.col("requested_ts")), F.col("business_date")).cast("int")
     return rows.groupBy("table_id", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -66,32 +66,32 @@ def stream_ingest_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, db, "raw_landed_rows").select(*LANDED_COLUMNS)
 
 
-def _judge_batch(spark: SparkSession, folder: str, database: str):
+def _check_batch(spark: SparkSession, folder: str, database: str):
     log = load_warehouse_log(spark, folder)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        judged = validate_requests(batch, log.table_defs, log.warehouse_dbs)
-        verdicts = judged.select(
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_requests(batch, log.table_defs, log.warehouse_dbs)
+        decisions = checked.select(
             "request_id", "table_id", "accepted", "reason", "mode", "requested_ts", "stored_partition_cols",
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        save(verdicts, database, "judged_requests", mode="overwrite_partitions", partition_cols=["batch_id"])
+        save(decisions, database, "checked_requests", mode="overwrite_partitions", partition_cols=["batch_id"])
 
-    return judge
+    return decide
 
 
-def judge_request_stream(spark: SparkSession, folder: str, database: str, checkpoint: str) -> None:
-    """Judge every request arriving on the save-log stream into ``judged_requests``."""
+def check_request_stream(spark: SparkSession, folder: str, database: str, checkpoint: str) -> None:
+    """Decide every request arriving on the save-log stream into ``checked_requests``."""
     requests = read_log_stream(spark, folder, "save_requests", SAVE_REQUESTS_SCHEMA)
     writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _judge_batch(spark, folder, database)
+        _check_batch(spark, folder, database)
     )
     run_until_caught_up(writer)
 
 
-def request_outcome_counts(judged: DataFrame) -> DataFrame:
-    """Distinct requests per outcome; a request judged in two batches counts once."""
-    return judged.groupBy(outcome(F.col("reason")).alias("outcome")).agg(
+def request_outcome_counts(checked: DataFrame) -> DataFrame:
+    """Distinct requests per outcome; a request checked in two batches counts once."""
+    return checked.groupBy(outcome(F.col("reason")).alias("outcome")).agg(
         F.count_distinct("request_id").alias("n_requests")
     )
 
@@ -99,21 +99,21 @@ def request_outcome_counts(judged: DataFrame) -> DataFrame:
 def stream_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Running counts of requests by outcome, kept as the request log arrives."""
     db = create_located_database(spark, "stream_outcomes")
-    checkpoint = _checkpoint(spark, db, "judged_requests")
-    judge_request_stream(spark, folder, db, checkpoint)
-    judge_request_stream(spark, folder, db, checkpoint)
-    return request_outcome_counts(read_table(spark, db, "judged_requests"))
+    checkpoint = _checkpoint(spark, db, "checked_requests")
+    check_request_stream(spark, folder, db, checkpoint)
+    check_request_stream(spark, folder, db, checkpoint)
+    return request_outcome_counts(read_table(spark, db, "checked_requests"))
 
 
 def _replay_batch(spark: SparkSession, folder: str, database: str):
     log = load_warehouse_log(spark, folder)
-    judge = _judge_batch(spark, folder, database)
+    decide = _check_batch(spark, folder, database)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        judge(batch, batch_id)
-        judged = read_table(spark, database, "judged_requests").dropDuplicates(["request_id"])
-        touched = judged.where(F.col("batch_id") == batch_id).where("accepted").select("table_id").distinct()
-        accepted = accepted_requests(judged).join(touched, "table_id", "left_semi")
+        decide(batch, batch_id)
+        checked = read_table(spark, database, "checked_requests").dropDuplicates(["request_id"])
+        touched = checked.where(F.col("batch_id") == batch_id).where("accepted").select("table_id").distinct()
+        accepted = accepted_requests(checked).join(touched, "table_id", "left_semi")
         current = surviving_rows(accepted, stored_rows(accepted, log.landed_rows)).select(*REPLAY_COLUMNS)
         if not table_exists(spark, database, "current_rows"):
             save(current, database, "current_rows", partition_cols=["table_id"])
@@ -133,7 +133,7 @@ def _replay_batch(spark: SparkSession, folder: str, database: str):
 def stream_replay_save_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every table's current rows up to date as save requests arrive on a stream.
 
-    Each batch is judged, then only the tables it touched are recomputed from
+    Each batch is checked, then only the tables it touched are recomputed from
     all accepted requests seen so far and their partitions of ``current_rows``
     replaced.
     """

@@ -1,6 +1,6 @@
 """Straightforward single-process versions of the save-log jobs, used as test oracles.
 
-These read the Parquet files with pyarrow and apply the rules literally: judge
+These read the Parquet files with pyarrow and apply the rules literally: decide
 each request, then apply the accepted ones one by one in log order. They share
 no code with the library.
 """
@@ -68,7 +68,7 @@ def field_diffs(stored: list, incoming: list, prefix: str = "") -> list[tuple]:
 
 
 @dataclass
-class Verdict:
+class Decision:
     request: dict
     table_id: int | None
     reason: str | None
@@ -92,7 +92,7 @@ def read_log(folder: str) -> Log:
     return log
 
 
-def judge(log: Log) -> dict[int, Verdict]:
+def decide(log: Log) -> dict[int, Decision]:
     first = {}
     for r in log.requests:
         first.setdefault(r["request_id"], r)
@@ -123,7 +123,7 @@ def judge(log: Log) -> dict[int, Verdict]:
             reason = "unpartitioned_target"
         else:
             reason = None
-        out[rid] = Verdict(r, target["table_id"] if target else None, reason)
+        out[rid] = Decision(r, target["table_id"] if target else None, reason)
     return out
 
 
@@ -139,20 +139,20 @@ def pkey(row: dict, parts: list) -> tuple:
     return tuple(row[c] for c in parts)
 
 
-def accepted_in_order(verdicts: dict[int, Verdict]) -> list[Verdict]:
-    accepted = [v for v in verdicts.values() if v.reason is None]
+def accepted_in_order(decisions: dict[int, Decision]) -> list[Decision]:
+    accepted = [v for v in decisions.values() if v.reason is None]
     return sorted(accepted, key=lambda v: (v.request["requested_ts"], v.request["request_id"]))
 
 
 class Replayer:
     """Applies accepted requests one at a time and remembers what each overwrite removed."""
 
-    def __init__(self, log: Log, verdicts: dict[int, Verdict]):
+    def __init__(self, log: Log, decisions: dict[int, Decision]):
         self.log = log
         self.rows_by_request = defaultdict(list)
         for row in log.landed:
             self.rows_by_request[row["request_id"]].append(row)
-        self.pending = accepted_in_order(verdicts)
+        self.pending = accepted_in_order(decisions)
         self.position = 0
         self.state = defaultdict(list)
         self.last = {}

@@ -23,10 +23,10 @@ _cache = {}
 def oracle(dataset):
     if dataset not in _cache:
         log = bf.read_log(data_dir(dataset))
-        verdicts = bf.judge(log)
-        replayer = bf.Replayer(log, verdicts)
+        decisions = bf.decide(log)
+        replayer = bf.Replayer(log, decisions)
         replayer.apply_until()
-        _cache[dataset] = (log, verdicts, replayer)
+        _cache[dataset] = (log, decisions, replayer)
     return _cache[dataset]
 
 
@@ -36,18 +36,18 @@ def counter(rows):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_validate_save_requests(spark, dataset):
-    _, verdicts, _ = oracle(dataset)
-    want = counter((rid, v.table_id, v.reason is None, v.reason) for rid, v in verdicts.items())
+    _, decisions, _ = oracle(dataset)
+    want = counter((rid, v.table_id, v.reason is None, v.reason) for rid, v in decisions.items())
     got = spark_rows(save_log.validate_save_requests(spark, data_dir(dataset)))
     assert got == want, diff_text(got, want)
-    assert len({v.reason for v in verdicts.values()}) >= 8
+    assert len({v.reason for v in decisions.values()}) >= 8
 
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_outcomes_by_day(spark, dataset):
-    _, verdicts, _ = oracle(dataset)
+    _, decisions, _ = oracle(dataset)
     want = Counter()
-    for v in verdicts.values():
+    for v in decisions.values():
         day = v.request["requested_ts"].astimezone(dt.UTC).date()
         want[(day, v.reason or "accepted")] += 1
     want = counter((d, o, n) for (d, o), n in want.items())
@@ -57,11 +57,11 @@ def test_outcomes_by_day(spark, dataset):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_quarantine_refused_rows(spark, dataset):
-    log, verdicts, _ = oracle(dataset)
+    log, decisions, _ = oracle(dataset)
     want = counter(
-        (r["request_id"], r["row_seq"], r["entity_key"], verdicts[r["request_id"]].reason)
+        (r["request_id"], r["row_seq"], r["entity_key"], decisions[r["request_id"]].reason)
         for r in log.landed
-        if r["request_id"] in verdicts and verdicts[r["request_id"]].reason is not None
+        if r["request_id"] in decisions and decisions[r["request_id"]].reason is not None
     )
     got = spark_rows(replay.quarantine_refused_rows(spark, data_dir(dataset)))
     assert got == want, diff_text(got, want)
@@ -69,10 +69,10 @@ def test_quarantine_refused_rows(spark, dataset):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_request_lag_days(spark, dataset):
-    log, verdicts, _ = oracle(dataset)
+    log, decisions, _ = oracle(dataset)
     want = Counter()
     for r in log.landed:
-        v = verdicts.get(r["request_id"])
+        v = decisions.get(r["request_id"])
         if v is not None and v.reason is None:
             lag = (v.request["requested_ts"].astimezone(dt.UTC).date() - r["business_date"]).days
             want[(v.table_id, lag)] += 1
@@ -98,8 +98,8 @@ def test_stream_replay_matches_batch_replay(spark):
 
 @pytest.mark.parametrize("dataset", DATASETS)
 def test_table_state_as_of(spark, dataset):
-    log, verdicts, _ = oracle(dataset)
-    partial = bf.Replayer(log, verdicts)
+    log, decisions, _ = oracle(dataset)
+    partial = bf.Replayer(log, decisions)
     partial.apply_until(replay.AS_OF_INSTANT)
     rows = partial.state[replay.AS_OF_TABLE_ID]
     want = counter(tuple(r[c] for c in bf.REPLAY_FIELDS) for r in rows)
@@ -108,7 +108,7 @@ def test_table_state_as_of(spark, dataset):
     ))
     assert got == want, diff_text(got, want)
     # After the last request the state equals the final replay of that table.
-    last = max(v.request["requested_ts"] for v in verdicts.values())
+    last = max(v.request["requested_ts"] for v in decisions.values())
     final = replay.table_state(replay.load_warehouse_log(spark, data_dir(dataset)), replay.AS_OF_TABLE_ID, last)
     _, _, full = oracle(dataset)
     want = counter(tuple(r[c] for c in bf.REPLAY_FIELDS) for r in full.state[replay.AS_OF_TABLE_ID])
@@ -170,8 +170,8 @@ def test_entity_daily_totals(spark, dataset):
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
 def test_point_in_time_reads(spark, dataset):
     log = bf.read_log(data_dir(dataset))
-    verdicts = bf.judge(log)
-    replayer = bf.Replayer(log, verdicts)
+    decisions = bf.decide(log)
+    replayer = bf.Replayer(log, decisions)
     tables = {(d["db_name"], d["table_name"]): d["table_id"] for d in log.defs}
     con = duckdb.connect()
     want = []
@@ -246,7 +246,7 @@ def test_stream_ingest_survives_restart(spark):
 
 
 def test_stream_request_outcomes(spark):
-    _, verdicts, _ = oracle("odd")
-    want = Counter(v.reason or "accepted" for v in verdicts.values())
+    _, decisions, _ = oracle("odd")
+    want = Counter(v.reason or "accepted" for v in decisions.values())
     got = {r.outcome: r.n_requests for r in streams.stream_request_outcomes(spark, data_dir("odd")).collect()}
     assert got == dict(want)

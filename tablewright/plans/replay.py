@@ -394,3 +394,19 @@ def point_in_time_reads(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.coalesce(F.col("n_match"), F.lit(0)).cast("bigint").alias("n_matching"),
     )
+
+
+def partition_reload_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each partition of each table was reloaded by an accepted partition-only overwrite.
+
+    Partitions rewritten again and again point at producers that resend whole
+    days instead of the rows that changed. ``partition`` is the JSON list of
+    the partition values as stored.
+    """
+    log = load_warehouse_log(spark, folder)
+    _, accepted = decisions_and_accepted(log)
+    reloads = accepted.where(F.col("mode") == "overwrite_partitions")
+    touched = stored_rows(reloads, log.landed_rows).select("table_id", "request_id", "partition_key").distinct()
+    return touched.groupBy("table_id", F.col("partition_key").alias("partition")).agg(
+        F.count(F.lit(1)).alias("n_reloads")
+    )

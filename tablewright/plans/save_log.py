@@ -213,3 +213,24 @@ def duplicate_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     log = load_warehouse_log(spark, folder)
     counts = log.landed_rows.groupBy("request_id", "row_seq").agg(F.count(F.lit(1)).alias("n_copies"))
     return counts.where(F.col("n_copies") > 1)
+
+
+def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog table: accepted and refused saves and the time of the last accepted one.
+
+    Tables nobody saved to appear with zero counts and a null time, which is
+    how a stale or abandoned table shows up.
+    """
+    log = load_warehouse_log(spark, folder)
+    checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    per_table = checked.where(F.col("table_id").isNotNull()).groupBy("table_id").agg(
+        F.count_if(F.col("accepted")).alias("n_accepted"),
+        F.count_if(~F.col("accepted")).alias("n_refused"),
+        F.max(F.when(F.col("accepted"), F.col("requested_ts"))).alias("last_accepted_ts"),
+    )
+    return log.table_defs.select("table_id").join(per_table, "table_id", "left").select(
+        "table_id",
+        F.coalesce(F.col("n_accepted"), F.lit(0)).alias("n_accepted"),
+        F.coalesce(F.col("n_refused"), F.lit(0)).alias("n_refused"),
+        "last_accepted_ts",
+    )

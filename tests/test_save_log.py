@@ -250,3 +250,48 @@ def test_stream_request_outcomes(spark):
     want = Counter(v.reason or "accepted" for v in decisions.values())
     got = {r.outcome: r.n_requests for r in streams.stream_request_outcomes(spark, data_dir("odd")).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_table_freshness(spark, dataset):
+    log, decisions, _ = oracle(dataset)
+    stats = {d["table_id"]: [0, 0, None] for d in log.defs}
+    for v in decisions.values():
+        if v.table_id is None:
+            continue
+        s = stats[v.table_id]
+        if v.reason is None:
+            s[0] += 1
+            ts = v.request["requested_ts"]
+            s[2] = ts if s[2] is None or ts > s[2] else s[2]
+        else:
+            s[1] += 1
+    want = counter((tid, a, r, ts) for tid, (a, r, ts) in stats.items())
+    got = spark_rows(save_log.table_freshness(spark, data_dir(dataset)))
+    assert got == want, diff_text(got, want)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_partition_reload_counts(spark, dataset):
+    import json
+
+    log, decisions, _ = oracle(dataset)
+    rows_by_request = defaultdict(list)
+    for r in log.landed:
+        rows_by_request[r["request_id"]].append(r)
+    counts = Counter()
+    for v in decisions.values():
+        if v.reason is None and v.request["write_mode"] == "overwrite_partitions":
+            parts = list(log.defs_by_id[v.table_id]["partition_cols"])
+            keys = {bf.pkey(bf.stored(r, parts), parts) for r in rows_by_request[v.request["request_id"]]}
+            for key in keys:
+                counts[(v.table_id, key)] += 1
+    want = Counter({(t, k, n): 1 for (t, k), n in counts.items()})
+    got = Counter()
+    for r in replay.partition_reload_counts(spark, data_dir(dataset)).collect():
+        values = json.loads(r.partition)
+        key = tuple(None if x is None else x for x in values)
+        got[(r.table_id, key, r.n_reloads)] += 1
+    # Dates come back as text inside the JSON partition key.
+    want = Counter({(t, tuple(None if x is None else str(x) for x in k), n): c for (t, k, n), c in want.items()})
+    assert got == want, diff_text(got, want)

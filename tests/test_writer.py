@@ -240,3 +240,14 @@ def test_bounded_files(spark, db):
     files = read_table(spark, db, "t").select(F.input_file_name().alias("f")).distinct().count()
     assert files == 2
     assert read_table(spark, db, "t").count() == 1000
+
+
+def test_overwrite_failure_safety(spark):
+    from tablewright.plans import table_jobs
+
+    from .conftest import data_dir
+
+    rows = {r.scenario: r for r in table_jobs.overwrite_failure_safety(spark, data_dir("sf0.001")).collect()}
+    full, partial = rows["full_overwrite"], rows["partition_overwrite"]
+    assert full.rows_before == 1500 and full.rows_after == 0 and not full.unchanged
+    assert partial.rows_before == 1000 and partial.rows_after == 1000 and partial.unchanged

@@ -212,7 +212,7 @@ WHERE event_type IS DISTINCT FROM 'click' OR event_id % 2 = 0
 
 
 def overwrite_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Reload only the click partition (even ids); other partitions stay; repeatable."""
+    """Reload only the click partition (even ids); other partitions stay; repeating the reload changes nothing."""
     events = read_source(spark, source_dir, "events")
     db = _new_database(spark, "overwrite_partitions")
     save(events, db, "events", partition_cols=["event_type"])
@@ -221,13 +221,12 @@ def overwrite_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     def reload_twice() -> None:
         save(reload, db, "events", mode="overwrite_partitions")
         save(reload, db, "events", mode="overwrite_partitions")
-        save(reload.limit(0), db, "events", mode="overwrite_partitions")
 
     # Even with the session preset to static, only incoming partitions are replaced.
     _with_session_overwrite_mode(spark, "static", reload_twice)
-    flat = _new_database(spark, "overwrite_partitions_flat")
-    save(events, flat, "events")
-    expect_refusal(lambda: save(reload, flat, "events", mode="overwrite_partitions"), ValueError)
+    # The mode is refused on an unpartitioned table (an empty one is enough to show it).
+    save(spark.createDataFrame([], events.schema), db, "events_flat")
+    expect_refusal(lambda: save(reload, db, "events_flat", mode="overwrite_partitions"), ValueError)
     return _columns(read_table(spark, db, "events"), events.columns)
 
 

@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import is_identifier, utc_date
 from tablewright.functions.schema_json import schema_diff_col, schema_fields_col, signatures
 from tablewright.operators.writer import WRITE_MODES
-from tablewright.sources.warehouse_log import load_warehouse_log
+from tablewright.sources.warehouse_log import LANDED_COLUMNS, load_warehouse_log
 
 REASONS = (
     "bad_name",
@@ -234,3 +234,90 @@ def table_freshness(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("n_refused"), F.lit(0)).alias("n_refused"),
         "last_accepted_ts",
     )
+
+
+# Settings two deliveries must share (compared exactly, nulls equal).
+DELIVERY_SETTINGS = (
+    "db_name", "table_name", "write_mode", "write_format", "partition_cols", "num_files", "incoming_schema_json",
+)
+ROW_CONTENT = tuple(c for c in LANDED_COLUMNS if c != "request_id")
+
+
+def _row_hashes(landed_rows: DataFrame) -> DataFrame:
+    """Two independent hashes of each row's content (request_id excluded; null positions included)."""
+    content = [F.col(c) for c in ROW_CONTENT]
+    nulls = F.array(*[c.isNull() for c in content])
+    return landed_rows.select(
+        "request_id",
+        F.xxhash64(*content, nulls).cast("decimal(38,0)").alias("_h1"),
+        F.hash(*content, nulls).cast("decimal(38,0)").alias("_h2"),
+    )
+
+
+def delivery_groups(save_requests: DataFrame, landed_rows: DataFrame) -> DataFrame:
+    """``request_id``, ``group`` and ``log_order`` for every request with rows, grouped by delivery.
+
+    Requests fall into one group when their settings are equal and their rows
+    are equal as multisets. Each request's rows are summarised by a multiset
+    fingerprint (row count and the exact sums of two row hashes), which is
+    built by partial aggregation, so no request's rows meet in one task. Every
+    group of two or more requests is then verified exactly: each distinct row
+    must occur equally often in every member. Members of a group that fails
+    (a fingerprint collision) are regrouped by their sorted rows.
+    ``group`` is the JSON text of the grouping key.
+    """
+    prints = _row_hashes(landed_rows).groupBy("request_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2")
+    )
+    requests = distinct_requests(save_requests).select(
+        "request_id",
+        F.struct(F.col("requested_ts").alias("ts"), F.col("request_id").alias("id")).alias("log_order"),
+        F.struct(*DELIVERY_SETTINGS).alias("_settings"),
+    )
+    members = requests.join(prints, "request_id").select(
+        "request_id", "log_order", F.to_json(F.struct("_settings", "_n", "_s1", "_s2")).alias("group")
+    )
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > 1)
+    shared = members.join(sizes, "group")
+
+    # Exact check of shared groups: per (group, row content), the number of members holding
+    # the row and how often each holds it must be the same for all members.
+    content = [F.col(c) for c in ROW_CONTENT]
+    rows = landed_rows.join(shared.select("request_id", "group", "_size"), "request_id")
+    per_member = rows.groupBy("group", "_size", "request_id", *content).agg(F.count(F.lit(1)).alias("_k"))
+    per_row = per_member.groupBy("group", "_size", *content).agg(
+        F.count(F.lit(1)).alias("_holders"), F.min("_k").alias("_lo"), F.max("_k").alias("_hi")
+    )
+    broken = (
+        per_row.where((F.col("_holders") != F.col("_size")) | (F.col("_lo") != F.col("_hi")))
+        .select("group")
+        .distinct()
+    )
+    fine = members.join(broken, "group", "left_anti")
+    suspect = members.join(broken, "group", "left_semi")
+    # Only for colliding fingerprints: regroup by the exact sorted rows of each member.
+    exact = (
+        landed_rows.join(suspect.select("request_id"), "request_id")
+        .groupBy("request_id")
+        .agg(F.sort_array(F.collect_list(F.struct(*content))).alias("_rows"))
+    )
+    regrouped = suspect.join(exact, "request_id").select(
+        "request_id", "log_order", F.to_json(F.struct("group", "_rows")).alias("group")
+    )
+    return fine.unionByName(regrouped)
+
+
+def redelivered_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests that deliver again the same rows, with the same settings, as an earlier request.
+
+    Each redelivering request is paired with the earliest request of its
+    delivery group (log order: requested_ts, then request_id).
+    """
+    log = load_warehouse_log(spark, folder)
+    groups = delivery_groups(log.save_requests, log.landed_rows)
+    first = groups.groupBy("group").agg(F.min("log_order").alias("_first"))
+    return (
+        groups.join(first, "group")
+        .where(F.col("log_order") > F.col("_first"))
+        .select("request_id", F.col("_first.id").alias("original_request_id"))
+    )

@@ -295,3 +295,46 @@ def test_partition_reload_counts(spark, dataset):
     # Dates come back as text inside the JSON partition key.
     want = Counter({(t, tuple(None if x is None else str(x) for x in k), n): c for (t, k, n), c in want.items()})
     assert got == want, diff_text(got, want)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_redelivered_requests(spark, dataset):
+    log = bf.read_log(data_dir(dataset))
+    first = {}
+    for r in log.requests:
+        first.setdefault(r["request_id"], r)
+    rows = defaultdict(Counter)
+    for r in log.landed:
+        rows[r["request_id"]][norm(tuple(v for k, v in r.items() if k != "request_id"))] += 1
+    settings = ("db_name", "table_name", "write_mode", "write_format", "partition_cols", "num_files",
+                "incoming_schema_json")
+    ordered = sorted(first.values(), key=lambda r: (r["requested_ts"], r["request_id"]))
+    seen = []
+    want = Counter()
+    for b in ordered:
+        if not rows[b["request_id"]]:
+            continue
+        key = tuple(norm(b[c]) for c in settings)
+        for a_key, a_rows, a_id in seen:
+            if a_key == key and a_rows == rows[b["request_id"]]:
+                want[(b["request_id"], a_id)] += 1
+                break
+        seen.append((key, rows[b["request_id"]], b["request_id"]))
+    got = spark_rows(save_log.redelivered_requests(spark, data_dir(dataset)))
+    assert got == want, diff_text(got, want)
+    assert want
+
+
+def test_redelivered_requests_survive_fingerprint_collisions(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    # Every row hashes to the same values, so all requests with equal settings and
+    # row counts collide and must be told apart by the exact check.
+    monkeypatch.setattr(
+        save_log, "_row_hashes",
+        lambda landed: landed.select("request_id", F.lit(0).cast("decimal(38,0)").alias("_h1"),
+                                     F.lit(0).cast("decimal(38,0)").alias("_h2")),
+    )
+    honest = spark_rows(save_log.redelivered_requests(spark, data_dir("odd")))
+    monkeypatch.undo()
+    assert honest == spark_rows(save_log.redelivered_requests(spark, data_dir("odd")))

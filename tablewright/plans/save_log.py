@@ -95,18 +95,27 @@ def validate_requests(save_requests: DataFrame, table_defs: DataFrame, warehouse
 
     Adds ``table_id``, ``stored_partition_cols``, ``accepted``, ``reason`` and
     ``mode`` (the effective write mode, null meaning overwrite) to the request
-    columns. Schema texts are compared through canonical signatures computed
-    once per distinct text.
+    columns; the schema texts are left out. Schemas are compared through
+    canonical signatures computed once per distinct text; the request log is
+    shuffled carrying only a SHA-256 of its signature, not the text.
     """
-    requests = with_targets(distinct_requests(save_requests), table_defs)
+    incoming = signatures(save_requests, "incoming_schema_json").select(
+        "incoming_schema_json", F.sha2("signature", 256).alias("_incoming_sig")
+    )
+    requests = distinct_requests(
+        save_requests.join(incoming, "incoming_schema_json", "left").drop("incoming_schema_json")
+    )
+    stored = signatures(table_defs, "schema_json").select(
+        F.col("schema_json").alias("stored_schema_json"), F.sha2("signature", 256).alias("_stored_sig")
+    )
+    requests = (
+        with_targets(requests, table_defs)
+        .join(stored, "stored_schema_json", "left")
+        .drop("stored_schema_json")
+    )
     databases = warehouse_dbs.select(F.lower("db_name").alias("_db_key"), F.col("dropped_ts").alias("_dropped_ts"))
     databases = databases.withColumn("_db_found", F.lit(True))
-    requests = requests.join(databases, "_db_key", "left")
-
-    incoming = signatures(save_requests, "incoming_schema_json").withColumnRenamed("signature", "_incoming_sig")
-    stored = signatures(table_defs.select(F.col("schema_json").alias("stored_schema_json")), "stored_schema_json")
-    stored = stored.withColumnRenamed("signature", "_stored_sig")
-    checked = requests.join(incoming, "incoming_schema_json", "left").join(stored, "stored_schema_json", "left")
+    checked = requests.join(databases, "_db_key", "left")
 
     live_db = F.coalesce(F.col("_db_found"), F.lit(False)) & (
         F.col("_dropped_ts").isNull() | (F.col("_dropped_ts") > F.col("requested_ts"))

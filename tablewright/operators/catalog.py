@@ -8,6 +8,7 @@ before they reach SQL text.
 from __future__ import annotations
 
 import contextlib
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from tablewright.operators.names import check_identifier, qualified, quote, sql_
 # (the shared folder the cluster names for lineage cuts) or, failing that, the
 # session's warehouse directory.
 ROOT_SETTING = "spark.tablewright.root"
+# Database property holding the description set through create_database.
+DESCRIPTION_PROPERTY = "tablewright.description"
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -65,6 +68,12 @@ def create_database(
     spark.sql(" ".join(parts))
     if description is not None:
         spark.sql(f"COMMENT ON DATABASE {quote(database)} IS {sql_string(description)}")
+        # A Hive metastore ignores COMMENT ON DATABASE; a property is kept by every catalog.
+        # It is hex-encoded because DESCRIBE lists properties as unquoted (key,value) pairs.
+        encoded = description.encode("utf-8").hex()
+        spark.sql(
+            f"ALTER DATABASE {quote(database)} SET DBPROPERTIES ({sql_string(DESCRIPTION_PROPERTY)} = '{encoded}')"
+        )
 
 
 @dataclass(frozen=True)
@@ -74,12 +83,20 @@ class DatabaseInfo:
     location: str
 
 
+def _stored_description(spark: SparkSession, database: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE DATABASE EXTENDED {quote(database)}").collect()
+    properties = next((r[1] for r in rows if r[0] == "Properties"), "") or ""
+    found = re.search(re.escape(DESCRIPTION_PROPERTY) + r",([0-9a-f]*)\)", properties)
+    return bytes.fromhex(found.group(1)).decode("utf-8") if found else None
+
+
 def database_info(spark: SparkSession, database: str) -> DatabaseInfo | None:
     """Name, stored description and location of a database, or None if absent."""
     if not database_exists(spark, database):
         return None
     db = spark.catalog.getDatabase(database)
-    return DatabaseInfo(db.name, db.description, db.locationUri)
+    description = _stored_description(spark, database)
+    return DatabaseInfo(db.name, db.description if description is None else description, db.locationUri)
 
 
 def drop_database(spark: SparkSession, database: str) -> None:

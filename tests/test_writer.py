@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,7 +180,10 @@ def test_filtered_scan_plan_prunes_and_pushes(spark, db):
     )
     save(orders, db, "orders", partition_cols=["status"])
     df = read_table(spark, db, "orders", predicate="status = 'F' AND price > 100000").select("k")
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    plan = buf.getvalue()
     assert "PartitionFilters: [isnotnull(status" in plan
     assert "PushedFilters: [IsNotNull(price), GreaterThan(price,100000.0)]" in plan
     assert "ReadSchema: struct<k:bigint,price:double>" in plan
@@ -251,3 +259,27 @@ def test_overwrite_failure_safety(spark):
     full, partial = rows["full_overwrite"], rows["partition_overwrite"]
     assert full.rows_before == 1500 and full.rows_after == 0 and not full.unchanged
     assert partial.rows_before == 1000 and partial.rows_after == 1000 and partial.unchanged
+
+
+def test_random_write_sequences_match_a_multiset_model(spark, db):
+    rng = random.Random(7)
+    for run in range(4):
+        table = f"m{run}"
+        model = Counter()
+        partitioned = run % 2 == 0
+        save(rows(spark, []), db, table, partition_cols=["p"] if partitioned else None)
+        for _ in range(6):
+            modes = ["append", "overwrite"] + (["overwrite_partitions"] if partitioned else [])
+            mode = rng.choice(modes)
+            batch = [(rng.randint(0, 3), rng.choice(["a", "b", "c", None])) for _ in range(rng.randint(0, 4))]
+            save(rows(spark, batch), db, table, mode=mode)
+            incoming = Counter(batch)
+            if mode == "append":
+                model += incoming
+            elif mode == "overwrite":
+                model = incoming
+            else:
+                touched = {p for _, p in batch}
+                model = Counter({k: n for k, n in model.items() if k[1] not in touched}) + incoming
+            got = Counter((r.id, r.p) for r in read_table(spark, db, table).collect())
+            assert got == model, (run, mode, batch)

@@ -152,10 +152,10 @@ def final_contents(log: WarehouseLog, as_of: dt.datetime | None = None) -> DataF
 
 
 def _clustered(df: DataFrame) -> DataFrame:
-    """Cluster output files by table and request so a read of one table skips the others' files."""
-    return df.repartitionByRange("table_id", "request_id", "row_seq").sortWithinPartitions(
-        "table_id", "request_id", "row_seq"
-    )
+    """Sort each output file by table and request, so row-group statistics on table_id let a
+    read of one table skip the rest. Sorting within the existing partitions adds no shuffle
+    (a range repartition would run the whole replay once more just to sample its bounds)."""
+    return df.sortWithinPartitions("table_id", "request_id", "row_seq")
 
 
 def replay_save_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,9 +161,12 @@ def request_lag_days(spark: SparkSession, folder: str) -> DataFrame:
     log = load_warehouse_log(spark, folder)
     checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
     accepted = checked.where("accepted").select("request_id", "table_id", "requested_ts")
-    rows = log.landed_rows.select("request_id", "business_date").join(accepted, "request_id")
+    # Rows are counted per (request, day) before the join: the join then moves one row per
+    # pair instead of every landed row.
+    per_day = log.landed_rows.groupBy("request_id", "business_date").agg(F.count(F.lit(1)).alias("_n"))
+    rows = per_day.join(accepted, "request_id")
     lag = F.datediff(utc_date(F.col("requested_ts")), F.col("business_date")).cast("int")
-    return rows.groupBy("table_id", lag.alias("lag_days")).agg(F.count(F.lit(1)).alias("n_rows"))
+    return rows.groupBy("table_id", lag.alias("lag_days")).agg(F.sum("_n").alias("n_rows"))
 
 
 def schema_diff_paths(spark: SparkSession, folder: str) -> DataFrame:

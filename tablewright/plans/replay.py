@@ -292,13 +292,14 @@ def reload_row_losses(spark: SparkSession, folder: str) -> DataFrame:
     log = load_warehouse_log(spark, folder)
     _, accepted = decisions_and_accepted(log)
     rows = stored_rows(accepted, log.landed_rows)
-    groups = row_groups(accepted, rows, {"n": F.count(F.lit(1))})
+    # One pass over the landed rows: both answers come from the (table, request, partition) counts.
+    groups = materialised(row_groups(accepted, rows, {"n": F.count(F.lit(1))}))
     removed = (
         groups.where(F.col("killer").isNotNull())
         .groupBy(F.col("killer.id").alias("request_id"))
         .agg(F.sum("n").alias("n_removed"))
     )
-    added = rows.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_added"))
+    added = groups.groupBy("request_id").agg(F.sum("n").alias("n_added"))
     overwrites = accepted.where(F.col("mode").isin("overwrite", "overwrite_partitions")).select(
         "request_id", "table_id"
     )

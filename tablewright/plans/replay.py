@@ -145,10 +145,29 @@ def surviving_rows(accepted: DataFrame, rows: DataFrame) -> DataFrame:
     return kept.drop("_last_full", "_last_reload")
 
 
+def live_requests(accepted: DataFrame) -> DataFrame:
+    """Accepted requests at or after the last full overwrite of their table.
+
+    Rows of earlier requests can never be stored in the end, so they are left
+    out before the landed rows are joined, and never travel through a shuffle.
+    """
+    last_full = (
+        accepted.where(F.col("mode") == "overwrite").groupBy("table_id").agg(F.max(ORDER).alias("_last_full"))
+    )
+    live = accepted.join(last_full, "table_id", "left")
+    return live.where(F.col("_last_full").isNull() | (F.col(ORDER) >= F.col("_last_full"))).drop("_last_full")
+
+
+def final_rows(accepted: DataFrame, landed_rows: DataFrame) -> DataFrame:
+    """Stored rows after applying ``accepted`` in log order (see the module description)."""
+    live = live_requests(accepted)
+    return surviving_rows(live, stored_rows(live, landed_rows))
+
+
 def final_contents(log: WarehouseLog, as_of: dt.datetime | None = None) -> DataFrame:
     """Stored rows of every catalog table after the accepted saves (at or before ``as_of``)."""
     _, accepted = decisions_and_accepted(log, as_of)
-    return surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
+    return final_rows(accepted, log.landed_rows)
 
 
 def _clustered(df: DataFrame) -> DataFrame:
@@ -169,7 +188,7 @@ def replay_save_requests(spark: SparkSession, folder: str) -> DataFrame:
     """
     log = load_warehouse_log(spark, folder)
     checked, accepted = decisions_and_accepted(log)
-    final = surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
+    final = final_rows(accepted, log.landed_rows)
     db = create_located_database(spark, "replay")
     save(_clustered(final.select(*REPLAY_COLUMNS)), db, "replayed_rows")
     save(refused_rows(checked, log.landed_rows), db, "quarantined_rows")
@@ -195,7 +214,7 @@ def table_state(log: WarehouseLog, table_id: int, as_of: dt.datetime) -> DataFra
     """Rows of one table as they stood at ``as_of``."""
     checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
     accepted = materialised(accepted_requests(checked, as_of).where(F.col("table_id") == F.lit(table_id)))
-    rows = surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
+    rows = final_rows(accepted, log.landed_rows)
     return rows.select(*REPLAY_COLUMNS[1:])
 
 
@@ -227,7 +246,7 @@ def table_sizes_after_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalog table: stored rows, partitions and last applied request after the replay."""
     log = load_warehouse_log(spark, folder)
     _, accepted = decisions_and_accepted(log)
-    final = surviving_rows(accepted, stored_rows(accepted, log.landed_rows))
+    final = final_rows(accepted, log.landed_rows)
     sizes = final.groupBy("table_id").agg(
         F.count(F.lit(1)).alias("_rows"), F.count_distinct("partition_key").alias("_partitions")
     )

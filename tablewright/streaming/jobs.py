@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.catalog import create_located_database, database_info, table_exists
 from tablewright.operators.names import qualified
 from tablewright.operators.writer import save
-from tablewright.plans.replay import REPLAY_COLUMNS, accepted_requests, stored_rows, surviving_rows
+from tablewright.plans.replay import REPLAY_COLUMNS, accepted_requests, final_rows
 from tablewright.plans.save_log import outcome, validate_requests
 from tablewright.sources.reader import read_table
 from tablewright.sources.warehouse_log import (
@@ -114,7 +114,7 @@ def _replay_batch(spark: SparkSession, folder: str, database: str):
         checked = read_table(spark, database, "checked_requests").dropDuplicates(["request_id"])
         touched = checked.where(F.col("batch_id") == batch_id).where("accepted").select("table_id").distinct()
         accepted = accepted_requests(checked).join(touched, "table_id", "left_semi")
-        current = surviving_rows(accepted, stored_rows(accepted, log.landed_rows)).select(*REPLAY_COLUMNS)
+        current = final_rows(accepted, log.landed_rows).select(*REPLAY_COLUMNS)
         if not table_exists(spark, database, "current_rows"):
             save(current, database, "current_rows", partition_cols=["table_id"])
             return
@@ -133,9 +133,9 @@ def _replay_batch(spark: SparkSession, folder: str, database: str):
 def stream_replay_save_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every table's current rows up to date as save requests arrive on a stream.
 
-    Each batch is checked, then only the tables it touched are recomputed from
-    all accepted requests seen so far and their partitions of ``current_rows``
-    replaced.
+    Each batch is checked, then only the tables it touched are recomputed, from
+    their accepted requests since their last full overwrite, and their
+    partitions of ``current_rows`` replaced.
     """
     db = create_located_database(spark, "stream_replay")
     checkpoint = _checkpoint(spark, db, "current_rows")

@@ -74,6 +74,8 @@ class Output:
         num_files: int | None = None,
         bound_files: bool | None = None,
         narrow: bool = False,
+        rebalance: bool = False,
+        staged: bool = False,
     ) -> SaveResult:
         return save(
             df,
@@ -85,6 +87,8 @@ class Output:
             num_files=num_files,
             bound_files=bound_files,
             narrow=narrow,
+            rebalance=rebalance,
+            staged=staged,
         )
 
     def as_input(self) -> Input:

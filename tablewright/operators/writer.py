@@ -27,6 +27,7 @@ afterwards, so the outcome never depends on how the session was configured.
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -128,6 +129,25 @@ def _insert(df: DataFrame, name: str, overwrite: bool, overwrite_setting: str |
                 conf.set(OVERWRITE_SETTING, previous)
 
 
+def _staged_overwrite(
+    rows: DataFrame, database: str, table: str, partition_cols: list[str], num_files: int | None
+) -> None:
+    spark = rows.sparkSession
+    staging = qualified(database, f"_staging_{table}_{uuid.uuid4().hex[:12]}")
+    try:
+        writer = rows.write.format("parquet").option("compression", "snappy").mode("errorifexists")
+        if partition_cols:
+            writer = writer.partitionBy(*partition_cols)
+        writer.saveAsTable(staging)
+        copy = spark.table(staging)
+        if num_files is not None:
+            copy = copy.coalesce(num_files)
+        _insert(copy, qualified(database, table), overwrite=True,
+                overwrite_setting="static" if partition_cols else None)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+
+
 def save(
     df: DataFrame,
     database: str,
@@ -140,6 +160,7 @@ def save(
     bound_files: bool | None = None,
     narrow: bool = False,
     rebalance: bool = False,
+    staged: bool = False,
 ) -> SaveResult:
     """Create ``database.table`` from ``df`` or write ``df`` into it.
 
@@ -151,6 +172,12 @@ def save(
     files: worth its shuffle when the rows are spread over many partition
     values (otherwise every task writes a small file per value), not for a
     few low-cardinality values.
+
+    ``staged=True`` protects a full overwrite against a failing job: Spark
+    clears the target before an overwrite's job runs, so the rows are first
+    written to a scratch table beside the target (where the computation that
+    produces them may fail without harm), then copied over the target. The
+    price is writing the rows twice.
     """
     check_identifier(database, "database")
     check_identifier(table, "table")
@@ -185,7 +212,9 @@ def save(
             f"overwrite_partitions needs a partitioned table; {database}.{table} has no partitions"
         )
     aligned = _layout(df.to(stored_schema), stored_parts, files, narrow, rebalance)
-    if mode == "append":
+    if mode == "overwrite" and staged:
+        _staged_overwrite(aligned, database, table, stored_parts, files)
+    elif mode == "append":
         _insert(aligned, name, overwrite=False, overwrite_setting=None)
     elif mode == "overwrite":
         _insert(aligned, name, overwrite=True, overwrite_setting="static" if stored_parts else None)

@@ -596,11 +596,13 @@ def suppliers_per_region_chain(spark: SparkSession, source_dir: str) -> DataFram
 def overwrite_failure_safety(spark: SparkSession, source_dir: str) -> DataFrame:
     """What a table holds after an overwrite whose job fails midway.
 
-    A full overwrite (orders, unpartitioned) and a partition-only overwrite
-    (events by type) are each started with rows that make the job fail on the
-    largest key. Spark clears the target of a full overwrite before its job
-    runs, so the table is left empty; a partition-only overwrite writes to a
-    staging area first and leaves the table intact.
+    A full overwrite (orders, unpartitioned), the same overwrite staged
+    through a scratch table, and a partition-only overwrite (events by type)
+    are each started with rows that make the job fail on the largest key.
+    Spark clears the target of a plain full overwrite before its job runs, so
+    the table is left empty; the staged overwrite fails while writing its
+    scratch copy and a partition-only overwrite writes to a staging area
+    first, so both leave the table intact.
     """
     orders = read_source(spark, source_dir, "orders")
     events = read_source(spark, source_dir, "events")
@@ -615,12 +617,15 @@ def overwrite_failure_safety(spark: SparkSession, source_dir: str) -> DataFrame:
         )
 
     rows = []
-    for scenario, table, key, mode, source in (
-        ("full_overwrite", "orders", "o_orderkey", "overwrite", orders),
-        ("partition_overwrite", "events", "event_id", "overwrite_partitions", events),
+    for scenario, table, key, mode, staged, source in (
+        ("full_overwrite", "orders", "o_orderkey", "overwrite", False, orders),
+        ("staged_full_overwrite", "orders_staged", "o_orderkey", "overwrite", True, orders),
+        ("partition_overwrite", "events", "event_id", "overwrite_partitions", False, events),
     ):
+        if not table_exists(spark, db, table):
+            save(source, db, table)
         before = read_table(spark, db, table).count()
-        expect_refusal(lambda: save(failing(source, key), db, table, mode=mode), Exception)
+        expect_refusal(lambda: save(failing(source, key), db, table, mode=mode, staged=staged), Exception)
         after = read_table(spark, db, table).count()
         rows.append((scenario, mode, before, after, before == after))
     schema = "scenario string, mode string, rows_before bigint, rows_after bigint, unchanged boolean"

@@ -256,11 +256,20 @@ def test_overwrite_failure_safety(spark):
     from .conftest import data_dir
 
     rows = {r.scenario: r for r in table_jobs.overwrite_failure_safety(spark, data_dir("sf0.001")).collect()}
-    full, partial = rows["full_overwrite"], rows["partition_overwrite"]
+    full, staged, partial = rows["full_overwrite"], rows["staged_full_overwrite"], rows["partition_overwrite"]
     assert full.rows_before == 1500 and full.rows_after == 0 and not full.unchanged
+    assert staged.rows_before == 1500 and staged.rows_after == 1500 and staged.unchanged
     assert partial.rows_before == 1000 and partial.rows_after == 1000 and partial.unchanged
 
 
+@pytest.mark.parametrize("partitioned", [False, True])
+def test_staged_overwrite_replaces_rows_and_cleans_up(spark, db, partitioned):
+    save(rows(spark, START), db, "t", partition_cols=["p"] if partitioned else None)
+    save(rows(spark, [(3, "c"), (4, None)]), db, "t", mode="overwrite", staged=True, num_files=1)
+    assert contents(spark, db, "t") == [(3, "c"), (4, None)]
+    assert [t.name for t in spark.catalog.listTables(db)] == ["t"]
+
+
 def test_random_write_sequences_match_a_multiset_model(spark, db):
     rng = random.Random(7)
     for run in range(4):

@@ -340,6 +340,28 @@ def _predicate_column(rows: DataFrame, text: str) -> Column:
     return column.cast("boolean")
 
 
+PREDICATES_PER_PASS = 200
+
+
+def _count_changes(groups: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """``table_id, p, ts, delta``: how each measure of a table changes at each instant.
+
+    A group's counts are added at its request time and removed at its killer's time.
+    """
+    numbered = [int(name.split("_")[1]) for name in measures]
+    counts = F.array(*[F.struct(F.lit(i).alias("p"), F.col(f"n_{i}").alias("n")) for i in numbered])
+    births = groups.select("table_id", F.col(f"{ORDER}.ts").alias("ts"), F.explode(counts).alias("c"))
+    deaths = groups.where(F.col("killer").isNotNull()).select(
+        "table_id", F.col("killer.ts").alias("ts"), F.explode(counts).alias("c")
+    )
+    deaths = deaths.withColumn("c", F.struct(F.col("c.p").alias("p"), (-F.col("c.n")).alias("n")))
+    return (
+        births.unionByName(deaths)
+        .groupBy("table_id", F.col("c.p").alias("p"), "ts")
+        .agg(F.sum("c.n").alias("delta"))
+    )
+
+
 def point_in_time_reads(spark: SparkSession, folder: str) -> DataFrame:
     """Each run's declared reads evaluated against the tables as they stood at the run's start.
 
@@ -367,23 +389,22 @@ def point_in_time_reads(spark: SparkSession, folder: str) -> DataFrame:
 
     predicates = [r[0] for r in reads.select("predicate").where(F.col("predicate").isNotNull()).distinct().collect()]
     predicates.sort()
-    measures = {"n_0": F.count(F.lit(1))}
-    for i, text in enumerate(predicates, start=1):
-        measures[f"n_{i}"] = F.count_if(F.coalesce(_predicate_column(rows, text), F.lit(False)))
-    groups = row_groups(accepted, rows, measures)
-
-    counts = F.array(*[F.struct(F.lit(i).alias("p"), F.col(f"n_{i}").alias("n")) for i in range(len(measures))])
-    births = groups.select("table_id", F.col(f"{ORDER}.ts").alias("ts"), F.explode(counts).alias("c"))
-    deaths = groups.where(F.col("killer").isNotNull()).select(
-        "table_id", F.col("killer.ts").alias("ts"), F.explode(counts).alias("c")
-    )
-    deaths = deaths.withColumn("c", F.struct(F.col("c.p").alias("p"), (-F.col("c.n")).alias("n")))
-    events = (
-        births.unionByName(deaths)
-        .groupBy("table_id", F.col("c.p").alias("p"), "ts")
-        .agg(F.sum("c.n").alias("delta"))
-        .select("table_id", "p", "ts", "delta", F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("run_id"),
-                F.lit(None).cast("string").alias("param"))
+    numbers = list(range(1, len(predicates) + 1))
+    # Predicate counts are aggregated PREDICATES_PER_PASS at a time, so a large vocabulary of
+    # filters takes several passes instead of one aggregate with thousands of columns.
+    chunks = [numbers[i : i + PREDICATES_PER_PASS] for i in range(0, len(numbers), PREDICATES_PER_PASS)] or [[]]
+    passes = []
+    for k, chunk in enumerate(chunks):
+        measures = {"n_0": F.count(F.lit(1))} if k == 0 else {}
+        for i in chunk:
+            measures[f"n_{i}"] = F.count_if(F.coalesce(_predicate_column(rows, predicates[i - 1]), F.lit(False)))
+        passes.append(_count_changes(row_groups(accepted, rows, measures), measures))
+    events = passes[0]
+    for more in passes[1:]:
+        events = events.unionByName(more)
+    events = events.select(
+        "table_id", "p", "ts", "delta", F.lit(0).alias("kind"),
+        F.lit(None).cast("bigint").alias("run_id"), F.lit(None).cast("string").alias("param"),
     )
 
     index = spark.createDataFrame(

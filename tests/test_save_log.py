@@ -338,3 +338,9 @@ def test_redelivered_requests_survive_fingerprint_collisions(spark, monkeypatch)
     honest = spark_rows(save_log.redelivered_requests(spark, data_dir("odd")))
     monkeypatch.undo()
     assert honest == spark_rows(save_log.redelivered_requests(spark, data_dir("odd")))
+
+
+def test_point_in_time_reads_in_several_passes(spark, monkeypatch):
+    one_pass = spark_rows(replay.point_in_time_reads(spark, data_dir("odd")))
+    monkeypatch.setattr(replay, "PREDICATES_PER_PASS", 2)
+    assert spark_rows(replay.point_in_time_reads(spark, data_dir("odd"))) == one_pass

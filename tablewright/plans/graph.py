@@ -63,27 +63,50 @@ def shortest_paths(edges: DataFrame, starts: DataFrame, max_steps: int | None =
     return reached
 
 
+def _symmetric(pairs: DataFrame) -> DataFrame:
+    """Both directions of every pair, without self-loops or repeats."""
+    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return both.where(F.col("src") != F.col("dst")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("_m"))
+    smallest = smallest.select("src", F.least("src", "_m").alias("_m"))
+    linked = edges.where(F.col("dst") > F.col("src")).join(smallest, "src")
+    return _symmetric(linked.select(F.col("dst").alias("src"), F.col("_m").alias("dst")))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    lower = edges.where(F.col("dst") < F.col("src"))
+    smallest = lower.groupBy("src").agg(F.min("dst").alias("_m"))
+    to_min = lower.join(smallest, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    itself = smallest.select("src", F.col("_m").alias("dst"))
+    return _symmetric(to_min.unionByName(itself))
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Undirected connected components: ``node`` with ``component``, the smallest node of its component.
 
-    Minimum-label propagation: every node repeatedly takes the smallest label
-    among itself and its neighbours until no label changes.
+    Alternating large-star and small-star steps (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", 2014) turn every component into a
+    star around its smallest node in a logarithmic number of rounds, each of
+    which shuffles only the current edge list. Isolated nodes are their own
+    component.
     """
     spark = nodes.sparkSession
     ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+    current = _symmetric(edges.select("src", "dst")).checkpoint()
     while True:
-        offered = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("component").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node",
-            F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
-            (F.coalesce(F.col("offer"), F.col("component")) < F.col("component")).alias("changed"),
-        ).checkpoint()
-        labels = updated.select("node", "component")
-        if updated.where("changed").isEmpty():
-            return labels
+        stepped = _small_star(_large_star(current)).checkpoint()
+        unchanged = stepped.exceptAll(current).isEmpty() and current.exceptAll(stepped).isEmpty()
+        current = stepped
+        if unchanged:
+            break
+    # In a star every node's smallest neighbour (or itself) is the centre.
+    centre = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_centre"))
+    labelled = nodes.select("node").distinct().join(centre, "node", "left")
+    return labelled.select(
+        "node", F.least(F.col("node"), F.coalesce(F.col("_centre"), F.col("node"))).alias("component")
+    )

@@ -38,3 +38,36 @@ def test_next_marked_and_running_sum(spark):
                 later = [p for p, m, _ in items[i + 1 :] if m]
                 assert got_next[pos] == (later[0] if later else None)
                 assert got_sum[pos] == total
+
+
+def test_connected_components_on_long_chains(spark):
+    import random
+
+    from tablewright.plans.graph import connected_components
+
+    rng = random.Random(3)
+    # A 300-node chain in shuffled order, a random sparse graph beside it, and isolated nodes.
+    chain = list(range(300))
+    rng.shuffle(chain)
+    pairs = [(chain[i], chain[i + 1]) for i in range(len(chain) - 1)]
+    pairs += [(rng.randint(1000, 1200), rng.randint(1000, 1200)) for _ in range(150)]
+    nodes = {n for p in pairs for n in p} | {5000, 5001}
+    parent = {n: n for n in nodes}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for n in nodes:
+        members.setdefault(find(n), []).append(n)
+    want = {n: min(group) for group in members.values() for n in group}
+    edges = spark.createDataFrame(pairs, "src int, dst int")
+    node_df = spark.createDataFrame([(n,) for n in nodes], "node int")
+    got = {r.node: r.component for r in connected_components(edges, node_df).collect()}
+    assert got == want

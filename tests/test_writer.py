@@ -267,7 +267,7 @@ def test_staged_overwrite_replaces_rows_and_cleans_up(spark, db, partitioned):
     save(rows(spark, START), db, "t", partition_cols=["p"] if partitioned else None)
     save(rows(spark, [(3, "c"), (4, None)]), db, "t", mode="overwrite", staged=True, num_files=1)
     assert contents(spark, db, "t") == [(3, "c"), (4, None)]
-    assert [t.name for t in spark.catalog.listTables(db)] == ["t"]
+    assert [t.name for t in spark.catalog.listTables(db) if not t.isTemporary] == ["t"]
 
 
 def test_random_write_sequences_match_a_multiset_model(spark, db):

@@ -398,7 +398,8 @@ def point_in_time_reads(spark: SparkSession, folder: str) -> DataFrame:
         measures = {"n_0": F.count(F.lit(1))} if k == 0 else {}
         for i in chunk:
             measures[f"n_{i}"] = F.count_if(F.coalesce(_predicate_column(rows, predicates[i - 1]), F.lit(False)))
-        passes.append(_count_changes(row_groups(accepted, rows, measures), measures))
+        # Each group feeds both its additions and its removals: compute the groups once.
+        passes.append(_count_changes(materialised(row_groups(accepted, rows, measures)), measures))
     events = passes[0]
     for more in passes[1:]:
         events = events.unionByName(more)

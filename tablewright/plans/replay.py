@@ -91,13 +91,25 @@ def _stored_value(name: str, dtype: T.DataType) -> Column:
     return col
 
 
-def _partition_key(schema: T.StructType) -> Column:
+def partition_column_names(accepted: DataFrame, columns: list[str]) -> list[str]:
+    """Landed columns that some target table is partitioned by, in landed-column order.
+
+    The list is at most as long as the landed schema, so it is brought to the
+    driver; expressions then refer to these columns only, and the scan of the
+    landed rows keeps its column pruning.
+    """
+    used = accepted.select(F.explode("stored_partition_cols").alias("c")).distinct().collect()
+    names = {r.c for r in used}
+    return [c for c in columns if c in names]
+
+
+def _partition_key(schema: T.StructType, names: list[str]) -> Column:
     """JSON text of the row's partition values, in partition-column order; nulls kept."""
-    atomic = [f for f in schema.fields if not isinstance(f.dataType, (T.StructType, T.ArrayType, T.MapType))]
+    candidates = [f for f in schema.fields if f.name in names]
 
     def value(name: Column) -> Column:
         expr = F.lit(None).cast("string")
-        for f in atomic:
+        for f in candidates:
             stored = _stored_value(f.name, f.dataType).cast("string")
             expr = F.when(name == f.name, stored).otherwise(expr)
         return expr
@@ -110,17 +122,23 @@ def stored_rows(accepted: DataFrame, landed_rows: DataFrame) -> DataFrame:
 
     Columns: the landed columns (as stored), ``table_id``, ``mode``,
     ``log_order`` and ``partition_key``. Repeated landed rows stay repeated.
+    Only columns that some table is partitioned by are rewritten, so unused
+    columns are still pruned from the scan.
     """
-    rows = landed_rows.join(accepted, "request_id")
     schema = landed_rows.schema
-    stored = [_stored_value(f.name, f.dataType).alias(f.name) for f in schema.fields]
+    names = partition_column_names(accepted, schema.names)
+    rows = landed_rows.join(accepted, "request_id")
+    stored = [
+        (_stored_value(f.name, f.dataType) if f.name in names else F.col(f.name)).alias(f.name)
+        for f in schema.fields
+    ]
     return rows.select(
         *stored,
         "table_id",
         "mode",
         "stored_partition_cols",
         ORDER,
-        _partition_key(schema).alias("partition_key"),
+        _partition_key(schema, names).alias("partition_key"),
     )
 
 

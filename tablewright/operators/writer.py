@@ -191,6 +191,10 @@ def save(
 
     if not table_exists(spark, database, table):
         parts = requested_parts or []
+        if mode == "overwrite_partitions" and not parts:
+            raise ValueError(
+                f"overwrite_partitions needs partition columns; give partition_cols to create {database}.{table}"
+            )
         writer = _layout(df, parts, files, narrow, rebalance).write.format("parquet")
         writer = writer.option("compression", "snappy").mode("errorifexists")
         if parts:

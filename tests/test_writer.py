@@ -95,6 +95,14 @@ def test_overwrite_partitions_refused_on_unpartitioned_table(spark, db):
     assert contents(spark, db, "t") == START
 
 
+def test_overwrite_partitions_cannot_create_an_unpartitioned_table(spark, db):
+    with pytest.raises(ValueError):
+        save(rows(spark, START), db, "fresh", mode="overwrite_partitions")
+    assert not table_exists(spark, db, "fresh")
+    save(rows(spark, START), db, "fresh", mode="overwrite_partitions", partition_cols=["p"])
+    assert contents(spark, db, "fresh") == START
+
+
 def test_missing_database_is_never_created(spark):
     with pytest.raises(ValueError):
         save(rows(spark, START), "no_such_database_here", "t")

@@ -43,15 +43,21 @@ def run_until_caught_up(stream_writer) -> None:
         raise query.exception()
 
 
-def ingest_stream(rows: DataFrame, database: str, table: str, checkpoint: str):
-    """Append a stream of landing rows to a raw table partitioned by business date."""
-    return (
+def ingest_stream(rows: DataFrame, database: str, table: str, checkpoint: str, processing_time: str | None = None):
+    """Append a stream of landing rows to a raw table partitioned by business date.
+
+    Returns the started query; ``processing_time`` (such as ``"1 minute"``)
+    spaces the micro-batches, otherwise each starts when the last one ends.
+    """
+    writer = (
         rows.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy("business_date")
         .outputMode("append")
-        .toTable(qualified(database, table))
     )
+    if processing_time is not None:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.toTable(qualified(database, table))
 
 
 def stream_ingest_landed_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,15 +86,6 @@ def _check_batch(spark: SparkSession, folder: str, database: str):
     return decide
 
 
-def check_request_stream(spark: SparkSession, folder: str, database: str, checkpoint: str) -> None:
-    """Decide every request arriving on the save-log stream into ``checked_requests``."""
-    requests = read_log_stream(spark, folder, "save_requests", SAVE_REQUESTS_SCHEMA)
-    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        _check_batch(spark, folder, database)
-    )
-    run_until_caught_up(writer)
-
-
 def request_outcome_counts(checked: DataFrame) -> DataFrame:
     """Distinct requests per outcome; a request checked in two batches counts once."""
     return checked.groupBy(outcome(F.col("reason")).alias("outcome")).agg(
@@ -102,13 +93,42 @@ def request_outcome_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def _count_batch(spark: SparkSession, folder: str, database: str):
+    decide = _check_batch(spark, folder, database)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        decide(batch, batch_id)
+        # Recounting from the stored decisions makes a replayed batch harmless.
+        counts = request_outcome_counts(read_table(spark, database, "checked_requests"))
+        save(counts, database, "outcome_counts", mode="overwrite")
+
+    return count
+
+
+def check_request_stream(spark: SparkSession, folder: str, database: str, checkpoint: str) -> None:
+    """Decide every request arriving on the save-log stream and keep the outcome counts current.
+
+    Decisions go to ``checked_requests`` (one partition per micro-batch), the
+    counts per outcome to ``outcome_counts``, refreshed after every batch.
+    """
+    requests = read_log_stream(spark, folder, "save_requests", SAVE_REQUESTS_SCHEMA)
+    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _count_batch(spark, folder, database)
+    )
+    run_until_caught_up(writer)
+
+
 def stream_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Running counts of requests by outcome, kept as the request log arrives."""
+    """Running counts of requests by outcome, kept as the request log arrives.
+
+    The query runs twice over the same checkpoint, as after a stop: the
+    second run finds nothing new and the counts do not change.
+    """
     db = create_located_database(spark, "stream_outcomes")
     checkpoint = _checkpoint(spark, db, "checked_requests")
     check_request_stream(spark, folder, db, checkpoint)
     check_request_stream(spark, folder, db, checkpoint)
-    return request_outcome_counts(read_table(spark, db, "checked_requests"))
+    return read_table(spark, db, "outcome_counts")
 
 
 def _replay_batch(spark: SparkSession, folder: str, database: str):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import functools
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -67,9 +67,11 @@ class Output:
     def write(
         self,
         df: DataFrame,
+        partition_col: str | Sequence[str] | None = None,
+        options: Mapping[str, Any] | None = None,
         *,
-        mode: str | None = "overwrite",
-        format: str | None = "parquet",
+        mode: str | None = None,
+        format: str | None = None,
         partition_cols: str | Sequence[str] | None = None,
         num_files: int | None = None,
         bound_files: bool | None = None,
@@ -77,14 +79,24 @@ class Output:
         rebalance: bool = False,
         staged: bool = False,
     ) -> SaveResult:
+        """Save ``df`` to this table (see :func:`tablewright.save`).
+
+        ``partition_col`` and ``options`` (keys ``write_mode``, ``write_format``
+        and ``num_files``) are accepted as an alternative spelling of the
+        keyword settings; explicit keywords win. The options are not modified.
+        """
+        options = options or {}
+        unknown = set(options) - {"write_mode", "write_format", "num_files"}
+        if unknown:
+            raise ValueError(f"unknown write options: {', '.join(sorted(unknown))}")
         return save(
             df,
             self.database,
             self.table,
-            mode=mode,
-            format=format,
-            partition_cols=partition_cols,
-            num_files=num_files,
+            mode=mode if mode is not None else options.get("write_mode", "overwrite"),
+            format=format if format is not None else options.get("write_format", "parquet"),
+            partition_cols=partition_cols if partition_cols is not None else partition_col,
+            num_files=num_files if num_files is not None else options.get("num_files"),
             bound_files=bound_files,
             narrow=narrow,
             rebalance=rebalance,

@@ -300,3 +300,19 @@ def test_random_write_sequences_match_a_multiset_model(spark, db):
                 model = Counter({k: n for k, n in model.items() if k[1] not in touched}) + incoming
             got = Counter((r.id, r.p) for r in read_table(spark, db, table).collect())
             assert got == model, (run, mode, batch)
+
+
+def test_output_write_accepts_partition_col_and_options(spark, db):
+    out = Output(db, "via_options")
+    out.write(rows(spark, START), "p")
+    options = {"write_mode": "append"}
+    out.write(rows(spark, [(3, "c")]), options=options)
+    assert options == {"write_mode": "append"}
+    assert contents(spark, db, "via_options") == START + [(3, "c")]
+    assert partition_columns(spark, db, "via_options") == ["p"]
+    out.write(rows(spark, [(4, "c")]), options={"write_mode": "overwrite_partitions"})
+    assert contents(spark, db, "via_options") == START + [(4, "c")]
+    with pytest.raises(ValueError):
+        out.write(rows(spark, [(5, "c")]), options={"write_mode": "merge"})
+    with pytest.raises(ValueError):
+        out.write(rows(spark, [(5, "c")]), options={"unknown": 1})

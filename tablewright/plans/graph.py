@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, taken from ``spark.checkpoint.dir`` when not yet set."""
+    """The session's checkpoint directory.
+
+    Taken from ``spark.checkpoint.dir``, the shared folder a cluster names for
+    checkpoints. Only when that is unset does the library choose a folder of
+    its own: ``_checkpoints`` under the session's warehouse directory, which
+    is shared storage on a cluster.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

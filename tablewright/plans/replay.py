@@ -222,9 +222,9 @@ def quarantine_refused_rows(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, db, "quarantined_rows")
 
 
-# Instant and table used by the registered as-of query: the first shared table
-# as it stood at the start of April 2026.
-AS_OF_TABLE_ID = 1
+# Instant and table used by the registered as-of query: the shared daily
+# postings table (id 2) as it stood at the start of April 2026.
+AS_OF_TABLE_ID = 2
 AS_OF_INSTANT = dt.datetime(2026, 4, 1, tzinfo=dt.UTC)
 
 
@@ -237,7 +237,7 @@ def table_state(log: WarehouseLog, table_id: int, as_of: dt.datetime) -> DataFra
 
 
 def table_state_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """Contents of table 1 at 2026-04-01T00:00Z, replayed from the save log."""
+    """Contents of table 2 at 2026-04-01T00:00Z, replayed from the save log."""
     return table_state(load_warehouse_log(spark, folder), AS_OF_TABLE_ID, AS_OF_INSTANT)
 
 

@@ -103,7 +103,7 @@ def partition_column_names(accepted: DataFrame, columns: list[str]) -> list[str]
     return [c for c in columns if c in names]
 
 
-def _partition_key(schema: T.StructType, names: list[str]) -> Column:
+def partition_key(schema: T.StructType, names: list[str]) -> Column:
     """JSON text of the row's partition values, in partition-column order; nulls kept."""
     candidates = [f for f in schema.fields if f.name in names]
 
@@ -138,7 +138,7 @@ def stored_rows(accepted: DataFrame, landed_rows: DataFrame) -> DataFrame:
         "mode",
         "stored_partition_cols",
         ORDER,
-        _partition_key(schema, names).alias("partition_key"),
+        partition_key(schema, names).alias("partition_key"),
     )
 
 

@@ -58,13 +58,15 @@ class WarehouseLog:
     storage_files: DataFrame
 
 
-def read_log_stream(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
+def read_log_stream(
+    spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int = 64
+) -> DataFrame:
     """A streaming read of ``<folder>/<name>.parquet`` (a file or a directory of files) with a declared schema.
 
     New files appearing under the dataset are picked up as they arrive.
     """
     base = folder.rstrip("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_single_file(spark, f"{base}/{name}.parquet"):
         # A stream source watches a directory: watch the folder for this one file name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

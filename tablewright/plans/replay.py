@@ -470,3 +470,82 @@ def partition_reload_counts(spark: SparkSession, folder: str) -> DataFrame:
     return touched.groupBy("table_id", F.col("partition_key").alias("partition")).agg(
         F.count(F.lit(1)).alias("n_reloads")
     )
+
+
+# ---------------------------------------------------------------------------
+# Incremental replay
+
+STATE_COLUMNS = ["table_id", *LANDED_COLUMNS]
+
+
+def advance_tables(
+    state: DataFrame,
+    new: DataFrame,
+    earlier: DataFrame,
+    everything: DataFrame,
+    landed_rows: DataFrame,
+    table_defs: DataFrame,
+) -> DataFrame:
+    """New stored rows of every table that the accepted requests ``new`` touch.
+
+    ``state`` holds the tables' stored rows (``STATE_COLUMNS``) after the
+    accepted requests ``earlier``; ``everything`` is all accepted requests.
+    For a table whose new requests all come after its earlier ones, the
+    result is its stored rows minus rows of the new requests themselves (so
+    applying the same requests twice is harmless), minus rows that the new
+    full overwrites and partition reloads remove, plus the new requests'
+    surviving rows. A table receiving a request older than one already
+    applied is recomputed from ``everything`` instead.
+    """
+    previous = earlier.groupBy("table_id").agg(F.max(ORDER).alias("_previous"))
+    first_new = new.groupBy("table_id").agg(F.min(ORDER).alias("_first"))
+    late = first_new.join(previous, "table_id").where(F.col("_first") < F.col("_previous")).select("table_id")
+    recomputed = final_rows(everything.join(late, "table_id", "left_semi"), landed_rows).select(*STATE_COLUMNS)
+
+    in_order = new.join(late, "table_id", "left_anti")
+    current = (
+        state.join(in_order.select("table_id").distinct(), "table_id", "left_semi")
+        .join(in_order.select("request_id"), "request_id", "left_anti")
+    )
+    parts = table_defs.select("table_id", F.col("partition_cols").alias("stored_partition_cols"))
+    names = partition_column_names(new, list(LANDED_COLUMNS))
+    keyed = current.join(parts, "table_id").withColumn("partition_key", partition_key(landed_rows.schema, names))
+    overwritten = in_order.where(F.col("mode") == "overwrite").select("table_id").distinct()
+    reloaded = (
+        stored_rows(in_order.where(F.col("mode") == "overwrite_partitions"), landed_rows)
+        .select("table_id", "partition_key")
+        .distinct()
+    )
+    kept = (
+        keyed.join(overwritten, "table_id", "left_anti")
+        .join(reloaded, ["table_id", "partition_key"], "left_anti")
+        .select(*STATE_COLUMNS)
+    )
+    added = final_rows(in_order, landed_rows).select(*STATE_COLUMNS)
+    return kept.unionByName(added).unionByName(recomputed)
+
+
+# Cut-off of the registered incremental replay: the log up to it is replayed in full,
+# the rest applied incrementally.
+INCREMENTAL_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.UTC)
+
+
+def replay_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the save log in two steps: in full up to a cut-off, then only the later requests.
+
+    This is how a daily job keeps the replayed tables current without
+    reading the whole log again: the stored state of the first step is
+    advanced with the requests logged after it, touching only the tables
+    they name. The result equals a full replay.
+    """
+    log = load_warehouse_log(spark, folder)
+    _, accepted = decisions_and_accepted(log)
+    before = F.col("requested_ts") <= F.lit(INCREMENTAL_CUTOFF)
+    earlier, new = accepted.where(before), accepted.where(~before)
+    db = create_located_database(spark, "replay_incremental")
+    save(_clustered(final_rows(earlier, log.landed_rows).select(*STATE_COLUMNS)), db, "state_at_cutoff")
+    state = read_table(spark, db, "state_at_cutoff")
+    changed = advance_tables(state, new, earlier, accepted, log.landed_rows, log.table_defs)
+    untouched = state.join(new.select("table_id").distinct(), "table_id", "left_anti")
+    save(_clustered(untouched.unionByName(changed)), db, "replayed_rows")
+    return read_table(spark, db, "replayed_rows").select(*REPLAY_COLUMNS)

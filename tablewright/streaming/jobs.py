@@ -20,14 +20,12 @@ from tablewright.operators.catalog import create_located_database, database_info
 from tablewright.operators.names import qualified
 from tablewright.operators.writer import save
 from tablewright.plans.replay import (
-    ORDER,
     REPLAY_COLUMNS,
+    STATE_COLUMNS,
     accepted_requests,
+    advance_tables,
     final_rows,
     materialised,
-    partition_column_names,
-    partition_key,
-    stored_rows,
 )
 from tablewright.plans.save_log import outcome, validate_requests
 from tablewright.sources.reader import read_table
@@ -140,9 +138,6 @@ def stream_request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, db, "outcome_counts")
 
 
-STATE_COLUMNS = ["table_id", *LANDED_COLUMNS]
-
-
 def _replay_batch(spark: SparkSession, folder: str, database: str):
     log = load_warehouse_log(spark, folder)
     decide = _check_batch(spark, folder, database)
@@ -151,54 +146,25 @@ def _replay_batch(spark: SparkSession, folder: str, database: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         decide(batch, batch_id)
         checked = read_table(spark, database, "checked_requests")
-        this_batch = F.col("batch_id") == batch_id
         earlier = checked.where(F.col("batch_id") < batch_id).dropDuplicates(["request_id"])
         # Requests logged again after an earlier batch applied them are not applied twice.
-        fresh = checked.where(this_batch).dropDuplicates(["request_id"]).join(
+        fresh = checked.where(F.col("batch_id") == batch_id).dropDuplicates(["request_id"]).join(
             earlier.select("request_id"), "request_id", "left_anti"
         )
         new = materialised(accepted_requests(fresh))
-        touched = new.select("table_id").distinct()
         if not table_exists(spark, database, "current_rows"):
             save(final_rows(new, log.landed_rows).select(*STATE_COLUMNS), database, "current_rows",
                  partition_cols=["table_id"])
             return
-
-        # A table that receives a request older than one already applied is recomputed from
-        # its accepted history; every other touched table is updated from its stored rows.
-        previous = accepted_requests(earlier).groupBy("table_id").agg(F.max(ORDER).alias("_previous"))
-        first_new = new.groupBy("table_id").agg(F.min(ORDER).alias("_first"))
-        late = first_new.join(previous, "table_id").where(F.col("_first") < F.col("_previous")).select("table_id")
-        history = accepted_requests(checked.dropDuplicates(["request_id"])).join(late, "table_id", "left_semi")
-        recomputed = final_rows(history, log.landed_rows).select(*STATE_COLUMNS)
-
-        in_order = new.join(late, "table_id", "left_anti")
-        # Rows of this batch's own requests are removed first, so a replayed batch is harmless.
-        state = (
-            spark.table(current_table)
-            .join(in_order.select("table_id").distinct(), "table_id", "left_semi")
-            .join(in_order.select("request_id"), "request_id", "left_anti")
-        )
-        parts = log.table_defs.select("table_id", F.col("partition_cols").alias("stored_partition_cols"))
-        names = partition_column_names(new, list(LANDED_COLUMNS))
-        keyed = state.join(parts, "table_id").withColumn(
-            "partition_key", partition_key(log.landed_rows.schema, names)
+        everything = accepted_requests(checked.dropDuplicates(["request_id"]))
+        current = materialised(
+            advance_tables(
+                spark.table(current_table), new, accepted_requests(earlier), everything,
+                log.landed_rows, log.table_defs,
+            )
         )
-        overwritten = in_order.where(F.col("mode") == "overwrite").select("table_id").distinct()
-        reloaded = (
-            stored_rows(in_order.where(F.col("mode") == "overwrite_partitions"), log.landed_rows)
-            .select("table_id", "partition_key")
-            .distinct()
-        )
-        kept = (
-            keyed.join(overwritten, "table_id", "left_anti")
-            .join(reloaded, ["table_id", "partition_key"], "left_anti")
-            .select(*STATE_COLUMNS)
-        )
-        added = final_rows(in_order, log.landed_rows).select(*STATE_COLUMNS)
-        current = materialised(kept.unionByName(added).unionByName(recomputed))
-
         # A table this batch emptied has no rows to replace its partition with: drop the partition.
+        touched = new.select("table_id").distinct()
         emptied = touched.join(current.select("table_id").distinct(), "table_id", "left_anti")
         for row in emptied.toLocalIterator():
             spark.sql(f"ALTER TABLE {current_table} DROP IF EXISTS PARTITION (table_id = {int(row.table_id)})")

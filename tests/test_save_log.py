@@ -344,3 +344,11 @@ def test_point_in_time_reads_in_several_passes(spark, monkeypatch):
     one_pass = spark_rows(replay.point_in_time_reads(spark, data_dir("odd")))
     monkeypatch.setattr(replay, "PREDICATES_PER_PASS", 2)
     assert spark_rows(replay.point_in_time_reads(spark, data_dir("odd"))) == one_pass
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_replay_incremental_equals_full_replay(spark, dataset):
+    _, _, replayer = oracle(dataset)
+    want = counter(bf.final_rows(replayer).elements())
+    got = spark_rows(replay.replay_incremental(spark, data_dir(dataset)))
+    assert got == want, diff_text(got, want)

@@ -115,18 +115,36 @@ def drop_table(spark: SparkSession, database: str, table: str) -> None:
     spark.sql(f"DROP TABLE {qualified(database, table)}")
 
 
-def partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
-    """Stored partition columns of a table, in partitioning order.
+@dataclass(frozen=True)
+class TableLayout:
+    partition_cols: list[str]
+    # A partitionOverwriteMode stored with the table ('static' or 'dynamic'); it overrides
+    # the session setting for inserts into this table.
+    stored_overwrite_mode: str | None
+
+
+def table_layout(spark: SparkSession, database: str, table: str) -> TableLayout:
+    """Partition columns and stored overwrite mode, from one ``DESCRIBE TABLE EXTENDED``.
 
-    Read from the ``# Partition Information`` section of ``DESCRIBE TABLE``:
-    one catalog command, several times cheaper than listing column objects.
+    One catalog command, several times cheaper than listing column objects.
     """
-    rows = spark.sql(f"DESCRIBE TABLE {qualified(database, table)}").collect()
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
     names = [r.col_name for r in rows]
-    if "# Partition Information" not in names:
-        return []
-    section = names[names.index("# Partition Information") + 1 :]
-    return [n for n in section if n and not n.startswith("#")]
+    parts: list[str] = []
+    if "# Partition Information" in names:
+        for name in names[names.index("# Partition Information") + 1 :]:
+            if not name:
+                break
+            if not name.startswith("#"):
+                parts.append(name)
+    properties = next((r.data_type for r in rows if r.col_name == "Storage Properties"), "") or ""
+    found = re.search(r"partitionOverwriteMode=(static|dynamic)", properties, re.IGNORECASE)
+    return TableLayout(parts, found.group(1).lower() if found else None)
+
+
+def partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
+    """Stored partition columns of a table, in partitioning order."""
+    return table_layout(spark, database, table).partition_cols
 
 
 _DESCRIBE_SCHEMA = T.StructType(

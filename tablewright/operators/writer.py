@@ -33,7 +33,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tablewright.operators.catalog import database_exists, partition_columns, table_exists
+from tablewright.operators.catalog import database_exists, table_exists, table_layout
 from tablewright.operators.contracts import PartitionMismatch, SchemaMismatch, schema_differences
 from tablewright.operators.names import check_identifier, qualified
 
@@ -206,7 +206,8 @@ def save(
     differences = schema_differences(stored_schema, df.schema)
     if differences:
         raise SchemaMismatch(f"{database}.{table}", differences)
-    stored_parts = partition_columns(spark, database, table)
+    layout = table_layout(spark, database, table)
+    stored_parts = layout.partition_cols
     if requested_parts is not None and requested_parts != stored_parts:
         raise PartitionMismatch(
             f"table {database}.{table} is partitioned by {stored_parts}, not {requested_parts}"
@@ -215,6 +216,12 @@ def save(
         raise ValueError(
             f"overwrite_partitions needs a partitioned table; {database}.{table} has no partitions"
         )
+    wanted_setting = {"overwrite": "static", "overwrite_partitions": "dynamic"}.get(mode)
+    if stored_parts and wanted_setting and layout.stored_overwrite_mode not in (None, wanted_setting):
+        raise ValueError(
+            f"table {database}.{table} stores partitionOverwriteMode={layout.stored_overwrite_mode}, "
+            f"which would turn this {mode} into a {layout.stored_overwrite_mode} overwrite"
+        )
     aligned = _layout(df.to(stored_schema), stored_parts, files, narrow, rebalance)
     if mode == "overwrite" and staged:
         _staged_overwrite(aligned, database, table, stored_parts, files)

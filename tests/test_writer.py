@@ -316,3 +316,15 @@ def test_output_write_accepts_partition_col_and_options(spark, db):
         out.write(rows(spark, [(5, "c")]), options={"write_mode": "merge"})
     with pytest.raises(ValueError):
         out.write(rows(spark, [(5, "c")]), options={"unknown": 1})
+
+
+def test_stored_overwrite_option_that_contradicts_the_mode_is_refused(spark, db):
+    # A table created outside the writer with the option stored on it.
+    rows(spark, START).write.option("partitionOverwriteMode", "dynamic").partitionBy("p").saveAsTable(f"{db}.opt")
+    with pytest.raises(ValueError):
+        save(rows(spark, [(3, "b")]), db, "opt", mode="overwrite")
+    assert contents(spark, db, "opt") == START
+    save(rows(spark, [(3, "b")]), db, "opt", mode="overwrite_partitions")
+    assert contents(spark, db, "opt") == [(1, "a"), (3, "b")]
+    save(rows(spark, [(4, "c")]), db, "opt", mode="append")
+    assert partition_columns(spark, db, "opt") == ["p"]

@@ -6,9 +6,11 @@ a stopped query restarts where it left off:
 * the raw ingest appends through Spark's file sink, whose commit log lists
   exactly the files of committed batches, so a batch replayed after a failure
   never shows twice;
-* the request outcomes and table replay use ``foreachBatch`` and write each
-  batch's results into the partition of its batch id, with partition-only
-  overwrite, so a replayed batch replaces its own earlier attempt.
+* the request outcomes and table replay use ``foreachBatch``: each batch's
+  decisions go into the partition of its batch id (replaced if the batch is
+  replayed), counts are recounted from the stored decisions, and the table
+  replay removes a batch's own earlier output before applying it and replaces
+  only the partitions of the tables it touches.
 """
 
 from __future__ import annotations

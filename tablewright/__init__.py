@@ -18,6 +18,7 @@ from tablewright.operators.catalog import (
     show_create_table,
     storage_root,
     table_exists,
+    table_info,
 )
 from tablewright.operators.contracts import (
     FieldDifference,
@@ -53,5 +54,6 @@ __all__ = [
     "show_create_table",
     "storage_root",
     "table_exists",
+    "table_info",
     "transformation",
 ]

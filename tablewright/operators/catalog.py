@@ -164,9 +164,14 @@ def describe_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.createDataFrame(rows, _DESCRIBE_SCHEMA)
 
 
+def table_info(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """The table's DDL as a one-row DataFrame (column ``createtab_stmt``); a missing table raises."""
+    return spark.sql(f"SHOW CREATE TABLE {qualified(database, table)}")
+
+
 def show_create_table(spark: SparkSession, database: str, table: str) -> str:
     """The table's DDL as Spark reports it."""
-    return spark.sql(f"SHOW CREATE TABLE {qualified(database, table)}").first()[0]
+    return table_info(spark, database, table).first()[0]
 
 
 def create_located_database(

@@ -23,6 +23,8 @@ from tablewright import (
     drop_table,
     partition_columns,
     read_table,
+    show_create_table,
+    table_info,
     save,
     scratch_database,
     table_exists,
@@ -328,3 +330,13 @@ def test_stored_overwrite_option_that_contradicts_the_mode_is_refused(spark, db)
     assert contents(spark, db, "opt") == [(1, "a"), (3, "b")]
     save(rows(spark, [(4, "c")]), db, "opt", mode="append")
     assert partition_columns(spark, db, "opt") == ["p"]
+
+
+def test_table_info_returns_the_ddl(spark, db):
+    save(rows(spark, START), db, "ddl", partition_cols=["p"])
+    info = table_info(spark, db, "ddl")
+    assert info.count() == 1
+    ddl = show_create_table(spark, db, "ddl")
+    assert "PARTITIONED BY (p)" in ddl and "USING parquet" in ddl
+    with pytest.raises(Exception):
+        table_info(spark, db, "no_such_table")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.columns import is_data_file
+from tablewright.plans.save_log import validate_requests
 from tablewright.sources.warehouse_log import load_warehouse_log
 
 DEFAULT_WAREHOUSE = "file:/data/warehouse"
@@ -213,3 +214,35 @@ def catalog_storage_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("_files"), F.lit(0)).alias("n_data_files"),
         F.coalesce(F.col("_bytes"), F.lit(0)).alias("total_bytes"),
     )
+
+
+IDLE_DAYS = 30
+
+
+def retirement_candidates(spark: SparkSession, folder: str, idle_days: int = IDLE_DAYS) -> DataFrame:
+    """Catalog tables with no accepted save in the last ``idle_days`` days of the log, and their storage.
+
+    ``idle_days`` is measured back from the latest logged request;
+    ``days_idle`` is null for a table that never received an accepted save.
+    ``n_data_files`` and ``total_bytes`` are what the file listing still holds
+    for the table (0 when nothing), i.e. what dropping it would free.
+    """
+    log = load_warehouse_log(spark, folder)
+    checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    last = checked.where("accepted").groupBy("table_id").agg(F.max("requested_ts").alias("last_accepted_ts"))
+    log_end = log.save_requests.agg(F.max("requested_ts")).scalar()
+    files = _data_files_under_root(log).groupBy("db_name", "table_dir").agg(
+        F.count(F.lit(1)).alias("_files"), F.sum("size_bytes").alias("_bytes")
+    )
+    tables = log.table_defs.select("table_id", "db_name", F.col("table_name").alias("table_dir"))
+    joined = tables.join(last, "table_id", "left").join(files, ["db_name", "table_dir"], "left")
+    idle = F.floor((F.unix_micros(log_end) - F.unix_micros(F.col("last_accepted_ts"))) / F.lit(86_400_000_000))
+    return joined.where(
+        F.col("last_accepted_ts").isNull() | (F.col("last_accepted_ts") < log_end - F.make_dt_interval(F.lit(idle_days)))
+    ).select(
+        "table_id",
+        "last_accepted_ts",
+        idle.cast("int").alias("days_idle"),
+        F.coalesce(F.col("_files"), F.lit(0)).alias("n_data_files"),
+        F.coalesce(F.col("_bytes"), F.lit(0)).alias("total_bytes"),
+    )

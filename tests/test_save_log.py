@@ -352,3 +352,30 @@ def test_replay_incremental_equals_full_replay(spark, dataset):
     want = counter(bf.final_rows(replayer).elements())
     got = spark_rows(replay.replay_incremental(spark, data_dir(dataset)))
     assert got == want, diff_text(got, want)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_retirement_candidates(spark, dataset):
+    from tablewright.plans import storage
+
+    from .compare import duck
+
+    log, decisions, _ = oracle(dataset)
+    last = {}
+    for v in decisions.values():
+        if v.reason is None:
+            ts = v.request["requested_ts"]
+            last[v.table_id] = max(last.get(v.table_id, ts), ts)
+    log_end = max(r["requested_ts"] for r in log.requests)
+    coverage = {
+        row[0]: (row[1], row[2]) for row in duck(data_dir(dataset)).execute(storage.CATALOG_STORAGE_COVERAGE_SQL).fetchall()
+    }
+    want = []
+    for d in log.defs:
+        ts = last.get(d["table_id"])
+        if ts is None or ts < log_end - dt.timedelta(days=storage.IDLE_DAYS):
+            idle = None if ts is None else int((log_end - ts).total_seconds() // 86400)
+            want.append((d["table_id"], ts, idle) + coverage[d["table_id"]])
+    got = spark_rows(storage.retirement_candidates(spark, data_dir(dataset)))
+    assert got == counter(want), diff_text(got, counter(want))
+    assert want

@@ -169,9 +169,8 @@ def request_lag_days(spark: SparkSession, folder: str) -> DataFrame:
     return rows.groupBy("table_id", lag.alias("lag_days")).agg(F.sum("_n").alias("n_rows"))
 
 
-def schema_diff_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """Every field-level difference between a request's incoming schema and its target's."""
-    log = load_warehouse_log(spark, folder)
+def field_differences(log) -> DataFrame:
+    """``request_id, path, kind, stored_type, incoming_type`` for every request with a target."""
     requests = with_targets(distinct_requests(log.save_requests), log.table_defs).where(
         F.col("table_id").isNotNull()
     )
@@ -185,6 +184,35 @@ def schema_diff_paths(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def schema_diff_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field-level difference between a request's incoming schema and its target's."""
+    return field_differences(load_warehouse_log(spark, folder))
+
+
+def schema_drift_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Per target table and week: requests received and how many carried each kind of schema drift.
+
+    ``week_start`` is the Monday of the request's UTC date. A request counts
+    once per kind however many fields differ.
+    """
+    log = load_warehouse_log(spark, folder)
+    requests = with_targets(distinct_requests(log.save_requests), log.table_defs).where(
+        F.col("table_id").isNotNull()
+    )
+    day = utc_date(F.col("requested_ts"))
+    monday = F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+    kinds = field_differences(log).groupBy("request_id").agg(
+        *[F.max(F.col("kind") == k).alias(f"_{k}") for k in ("missing", "extra", "type")]
+    )
+    flagged = requests.select("request_id", "table_id", monday.alias("week_start")).join(kinds, "request_id", "left")
+    return flagged.groupBy("table_id", "week_start").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("_missing")).alias("n_missing"),
+        F.count_if(F.col("_extra")).alias("n_extra"),
+        F.count_if(F.col("_type")).alias("n_type"),
+    )
+
+
 def describe_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """One row per catalog table and top-level column of its stored schema."""
     log = load_warehouse_log(spark, folder)

@@ -379,3 +379,30 @@ def test_retirement_candidates(spark, dataset):
     got = spark_rows(storage.retirement_candidates(spark, data_dir(dataset)))
     assert got == counter(want), diff_text(got, counter(want))
     assert want
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+def test_schema_drift_by_table(spark, dataset):
+    import json
+
+    log = bf.read_log(data_dir(dataset))
+    targets = {(d["db_name"].lower(), d["table_name"].lower()): d for d in log.defs}
+    first = {}
+    for r in log.requests:
+        first.setdefault(r["request_id"], r)
+    groups = defaultdict(lambda: [0, 0, 0, 0])
+    for r in first.values():
+        target = targets.get((r["db_name"].lower(), r["table_name"].lower()))
+        if target is None:
+            continue
+        day = r["requested_ts"].astimezone(dt.UTC).date()
+        monday = day - dt.timedelta(days=day.weekday())
+        kinds = {k for _, k, _, _ in bf.field_diffs(json.loads(target["schema_json"])["fields"],
+                                                     json.loads(r["incoming_schema_json"])["fields"])}
+        g = groups[(target["table_id"], monday)]
+        g[0] += 1
+        for i, k in enumerate(("missing", "extra", "type"), start=1):
+            g[i] += k in kinds
+    want = counter(key + tuple(v) for key, v in groups.items())
+    got = spark_rows(save_log.schema_drift_by_table(spark, data_dir(dataset)))
+    assert got == want, diff_text(got, want)

@@ -31,6 +31,7 @@ from tablewright.operators.catalog import (
     unique_name,
 )
 from tablewright.operators.contracts import PartitionMismatch, SchemaMismatch
+from tablewright.operators.names import qualified
 from tablewright.operators.transform import Input, Output, transformation
 from tablewright.operators.writer import save
 from tablewright.sources.reader import read_source, read_table
@@ -224,8 +225,8 @@ def overwrite_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
 
     # Even with the session preset to static, only incoming partitions are replaced.
     _with_session_overwrite_mode(spark, "static", reload_twice)
-    # The mode is refused on an unpartitioned table (an empty one is enough to show it).
-    save(spark.createDataFrame([], events.schema), db, "events_flat")
+    # The mode is refused on an unpartitioned table (an empty one, defined without a job, shows it).
+    spark.sql(f"CREATE TABLE {qualified(db, 'events_flat')} ({events.schema.toDDL()}) USING parquet")
     expect_refusal(lambda: save(reload, db, "events_flat", mode="overwrite_partitions"), ValueError)
     return _columns(read_table(spark, db, "events"), events.columns)
 

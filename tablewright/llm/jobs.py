@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.chat_format import canonical_turns, format_turns, learned_text, read_turns
 from tablewright.llm.near_duplicates import near_duplicate_groups, simhash_fingerprints
+from tablewright.llm.language_model import score_texts
 from tablewright.llm.nearest_neighbours import nearest_neighbours
 from tablewright.llm.packing import pack_documents
+from tablewright.llm.pieces import decode_pieces, encode_pieces
 from tablewright.llm.quality_classifier import fit_quality_model, score_quality
 from tablewright.llm.quality_rules import judge_quality, text_measures
 from tablewright.llm.repeated_passages import remove_repeated_passages
@@ -99,3 +101,23 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding among all others."""
     return nearest_neighbours(_table(spark, sf_dir, "embeddings"), is_query="vec_id % 20 = 0", k=20)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log10 probability of every document, learnt from six sevenths of them, beside a word-count baseline."""
+    held_out = "crc32(encode(coalesce(cast(doc_id as string), ''), 'UTF-8')) % 7 = 2"
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text", F.expr(held_out).alias("held_out"))
+    return score_texts(docs, learn_from="not held_out").drop("text")
+
+
+def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Piece ids of every document as count and checksum, and digests of the text and of what the ids decode to."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs.withColumn("text_sha256", F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)))
+    return decode_pieces(encoded.drop("text")).select(
+        "doc_id",
+        (F.octet_length("piece_ids") / 4).cast("long").alias("n_pieces"),
+        F.crc32("piece_ids").alias("ids_crc32"),
+        "text_sha256",
+        F.sha2(F.encode("decoded_text", "UTF-8"), 256).alias("decoded_sha256"),
+    )

@@ -33,8 +33,8 @@ from tablewright.llm.blocks import span_hashes, text_blocks, word_hashes
 
 ANCHOR_WORDS = 8
 MAX_EDGES = 32  # of a path, so that a decision per edge fits one long
-BLOCK_BYTES = 2 << 20
-COMBINE_BYTES = 32 << 20
+BLOCK_BYTES = 1 << 20
+COMBINE_BYTES = 8 << 20
 
 
 def _paths(texts: list[bytes], window: int) -> tuple[np.ndarray, ...] | None:

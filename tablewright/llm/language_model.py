@@ -35,6 +35,7 @@ SLICE_BYTES = 512 << 10
 END_WORD = np.uint64(0)  # stands for the end of a text among word hashes
 STRINGS, WORDS = 0, 1
 LOG_2 = np.log(2)
+PRECISION = 10_000  # a byte's log10 probability travels as a multiple of 1 / PRECISION
 
 _zstd = pa.Codec("zstd")
 
@@ -279,9 +280,9 @@ def _summary(table: pa.Table) -> pa.Table:
 
 def _answer(table: pa.Table, top: _TopLevels) -> pa.Table:
     kind, keys, counts, position = _merged(table)
-    values = counts if kind == WORDS else sum(top.log10(*d[:4]) for d in _Levels(keys, counts).decisions())
+    values = counts if kind == WORDS else PRECISION * sum(top.log10(*d[:4]) for d in _Levels(keys, counts).decisions())
     sizes = table.column("size").to_numpy()
-    parts = np.split(values[position].astype(np.float64 if kind == WORDS else np.float32), np.cumsum(sizes)[:-1])
+    parts = np.split(np.rint(np.abs(values)).astype(np.uint32)[position], np.cumsum(sizes)[:-1])
     return pa.table([table.column(c) for c in ("kind", "bucket", "pack")] + [pa.array([_squeezed(p) for p in parts], pa.binary())],
                     ["kind", "bucket", "pack", "values"])
 
@@ -291,8 +292,8 @@ def _score(packs: pa.Table, answers: pa.Table, buckets: int, tokens: float, dist
     found = {(k, b): v for k, b, v in zip(*(answers.column(c).to_pylist() for c in ("kind", "bucket", "values")), strict=True)}
     chances, counts = np.zeros(len(pack.strings)), np.zeros(len(pack.words))
     for kind, bucket, at in pack.parts(buckets):
-        target, width = (chances, np.float32) if kind == STRINGS else (counts, np.float64)
-        target[at] = _unsqueezed(found[kind, bucket], len(at), width)
+        target, unit = (chances, -PRECISION) if kind == STRINGS else (counts, 1)
+        target[at] = _unsqueezed(found[kind, bucket], len(at), np.uint32) / unit
     rows = batch.num_rows
     score = np.zeros(rows)
     for start, packed in pack.slices:
@@ -326,7 +327,7 @@ def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128) -> DataFra
     packs = rows.mapInArrow(_pack_rows, "pack long, rows binary").checkpoint()
     asked = packs.mapInArrow(
         lambda batches: _ask(batches, buckets), "kind long, bucket long, pack long, size long, keys binary, counts binary"
-    ).checkpoint()
+    )  # asked for twice below: packing the answers' keys again costs less than storing them
     parts = asked.groupBy("kind", "bucket")
     nodes = (
         parts.applyInArrow(_summary, "node long, zeros double, ones double, children double")

@@ -26,12 +26,13 @@ afterwards, so the outcome never depends on how the session was configured.
 
 from __future__ import annotations
 
+import contextlib
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.operators.catalog import database_exists, table_exists, table_layout
 from tablewright.operators.contracts import PartitionMismatch, SchemaMismatch, schema_differences
@@ -41,7 +42,41 @@ WRITE_MODES = ("overwrite", "append", "overwrite_partitions")
 WRITE_FORMATS = ("parquet",)
 OVERWRITE_SETTING = "spark.sql.sources.partitionOverwriteMode"
 
-_overwrite_lock = threading.RLock()
+
+class _SharedSetting:
+    """A session setting held at one value while any write needs it.
+
+    Writes that want the same value run side by side; one that wants another
+    waits. The caller's own value returns when the last of them ends.
+    """
+
+    def __init__(self, key: str) -> None:
+        self.key = key
+        self.free = threading.Condition()
+        self.holders, self.value, self.previous = 0, None, None
+
+    @contextlib.contextmanager
+    def held(self, spark: SparkSession, value: str) -> Iterator[None]:
+        with self.free:
+            self.free.wait_for(lambda: not self.holders or self.value == value)
+            if not self.holders:
+                self.previous, self.value = spark.conf.get(self.key, None), value
+                spark.conf.set(self.key, value)
+            self.holders += 1
+        try:
+            yield
+        finally:
+            with self.free:
+                self.holders -= 1
+                if not self.holders:
+                    if self.previous is None:
+                        spark.conf.unset(self.key)
+                    else:
+                        spark.conf.set(self.key, self.previous)
+                    self.free.notify_all()
+
+
+_overwrite_mode = _SharedSetting(OVERWRITE_SETTING)
 
 
 @dataclass(frozen=True)
@@ -83,8 +118,9 @@ def _layout(
 ) -> DataFrame:
     """Shape the rows into output files.
 
-    With a file count, the rows are repartitioned into that many tasks (by the
-    partition columns when there are any); ``narrow`` uses ``coalesce`` instead,
+    With a file count, the rows are repartitioned into that many tasks; with
+    partition columns they are grouped by these, and a value with too many rows for
+    one task is split. ``narrow`` uses ``coalesce`` instead,
     avoiding a shuffle at the price of narrowing the stage that computes the rows.
     Without a count and with ``rebalance``, a partitioned write is
     rebalanced on its partition columns so that adaptive execution sizes the
@@ -93,7 +129,7 @@ def _layout(
     if num_files is not None:
         if narrow:
             return df.coalesce(num_files)
-        return df.repartition(num_files, *partition_cols) if partition_cols else df.repartition(num_files)
+        return df.hint("rebalance", num_files, *partition_cols) if partition_cols else df.repartition(num_files)
     if partition_cols and rebalance:
         return df.hint("rebalance", *partition_cols)
     return df
@@ -116,17 +152,12 @@ def _insert(df: DataFrame, name: str, overwrite: bool, overwrite_setting: str |
     if overwrite_setting is None:
         _insert_refreshing(df, name, overwrite)
         return
-    conf = df.sparkSession.conf
-    with _overwrite_lock:
-        previous = conf.get(OVERWRITE_SETTING, None)
-        conf.set(OVERWRITE_SETTING, overwrite_setting)
-        try:
-            _insert_refreshing(df, name, overwrite)
-        finally:
-            if previous is None:
-                conf.unset(OVERWRITE_SETTING)
-            else:
-                conf.set(OVERWRITE_SETTING, previous)
+    with _overwrite_mode.held(df.sparkSession, overwrite_setting):
+        _insert_refreshing(df, name, overwrite)
+
+
+class StagedCopyFailed(RuntimeError):
+    """A staged overwrite wrote its rows but could not copy them into the target."""
 
 
 def _staged_overwrite(
@@ -139,13 +170,21 @@ def _staged_overwrite(
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.saveAsTable(staging)
-        copy = spark.table(staging)
-        if num_files is not None:
-            copy = copy.coalesce(num_files)
+    except Exception:
+        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+        raise
+    copy = spark.table(staging)
+    if num_files is not None:
+        copy = copy.coalesce(num_files)
+    try:
         _insert(copy, qualified(database, table), overwrite=True,
                 overwrite_setting="static" if partition_cols else None)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    except Exception as error:
+        # The target may be empty by now, so the staging table is the only complete copy.
+        raise StagedCopyFailed(
+            f"copying into {qualified(database, table)} failed; all rows are kept in {staging}"
+        ) from error
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
 
 
 def save(
@@ -177,7 +216,8 @@ def save(
     clears the target before an overwrite's job runs, so the rows are first
     written to a scratch table beside the target (where the computation that
     produces them may fail without harm), then copied over the target. The
-    price is writing the rows twice.
+    price is writing the rows twice. If the copy itself fails, the scratch table
+    stays and ``StagedCopyFailed`` names it.
     """
     check_identifier(database, "database")
     check_identifier(table, "table")

@@ -19,9 +19,8 @@ DOWNSTREAM_SOURCES = (("raw_ledger", "postings"), ("raw_ops", "journal"))
 
 def lineage_edges(job_runs: DataFrame) -> DataFrame:
     """``run_id, src_db, src_table, dst_db, dst_table`` for every declared input x output."""
-    inputs = job_runs.select("run_id", F.explode("inputs").alias("i"))
-    outputs = job_runs.select("run_id", F.explode("outputs").alias("o"))
-    return inputs.join(outputs, "run_id").select(
+    inputs = job_runs.select("run_id", "outputs", F.explode("inputs").alias("i"))
+    return inputs.select("run_id", "i", F.explode("outputs").alias("o")).select(
         "run_id",
         F.col("i.db_name").alias("src_db"),
         F.col("i.table_name").alias("src_table"),

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,25 +143,17 @@ def stored_rows(accepted: DataFrame, landed_rows: DataFrame) -> DataFrame:
     )
 
 
-def surviving_rows(accepted: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows not removed by a later full overwrite or by a later reload of their partition."""
-    last_full = (
-        accepted.where(F.col("mode") == "overwrite").groupBy("table_id").agg(F.max(ORDER).alias("_last_full"))
-    )
+def surviving_rows(rows: DataFrame) -> DataFrame:
+    """Rows of live requests that no later reload of their partition removed."""
     last_reload = (
         rows.where(F.col("mode") == "overwrite_partitions")
         .groupBy("table_id", "partition_key")
         .agg(F.max(ORDER).alias("_last_reload"))
     )
-    kept = (
-        rows.join(last_full, "table_id", "left")
-        .join(last_reload, ["table_id", "partition_key"], "left")
-        .where(
-            (F.col("_last_full").isNull() | (F.col(ORDER) >= F.col("_last_full")))
-            & (F.col("_last_reload").isNull() | (F.col(ORDER) >= F.col("_last_reload")))
-        )
+    kept = rows.join(last_reload, ["table_id", "partition_key"], "left").where(
+        F.col("_last_reload").isNull() | (F.col(ORDER) >= F.col("_last_reload"))
     )
-    return kept.drop("_last_full", "_last_reload")
+    return kept.drop("_last_reload")
 
 
 def live_requests(accepted: DataFrame) -> DataFrame:
@@ -179,7 +172,7 @@ def live_requests(accepted: DataFrame) -> DataFrame:
 def final_rows(accepted: DataFrame, landed_rows: DataFrame) -> DataFrame:
     """Stored rows after applying ``accepted`` in log order (see the module description)."""
     live = live_requests(accepted)
-    return surviving_rows(live, stored_rows(live, landed_rows))
+    return surviving_rows(stored_rows(live, landed_rows))
 
 
 def final_contents(log: WarehouseLog, as_of: dt.datetime | None = None) -> DataFrame:
@@ -348,12 +341,12 @@ def reload_row_losses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _predicate_column(rows: DataFrame, text: str) -> Column:
-    """The predicate as a boolean column over the stored row, or null when it cannot be analysed."""
+def _predicate_column(stored: DataFrame, text: str) -> Column:
+    """The predicate as a boolean column over the stored columns, or null when it cannot be analysed."""
     try:
         column = F.expr(text)
-        rows.select(column).schema  # analyse now: unknown columns or bad syntax surface here
-    except Exception:
+        stored.select(column).schema  # analyse now: unknown columns or bad syntax surface here
+    except AnalysisException:
         return F.lit(None).cast("boolean")
     return column.cast("boolean")
 
@@ -415,7 +408,7 @@ def point_in_time_reads(spark: SparkSession, folder: str) -> DataFrame:
     for k, chunk in enumerate(chunks):
         measures = {"n_0": F.count(F.lit(1))} if k == 0 else {}
         for i in chunk:
-            measures[f"n_{i}"] = F.count_if(F.coalesce(_predicate_column(rows, predicates[i - 1]), F.lit(False)))
+            measures[f"n_{i}"] = F.count_if(F.coalesce(_predicate_column(log.landed_rows, predicates[i - 1]), F.lit(False)))
         # Each group feeds both its additions and its removals: compute the groups once.
         passes.append(_count_changes(materialised(row_groups(accepted, rows, measures)), measures))
     events = passes[0]
@@ -429,7 +422,7 @@ def point_in_time_reads(spark: SparkSession, folder: str) -> DataFrame:
     index = spark.createDataFrame(
         [(t, i) for i, t in enumerate(predicates, start=1)], "predicate string, p int"
     )
-    indexed = reads.join(F.broadcast(index), "predicate", "left")
+    indexed = reads.join(index, "predicate", "left")
     probes = indexed.select(
         "table_id",
         F.explode(F.array_distinct(F.array(F.lit(0), F.coalesce(F.col("p"), F.lit(0))))).alias("p"),

@@ -15,7 +15,8 @@ def restart_roots(job_runs: DataFrame) -> DataFrame:
     """``run_id`` with ``root_run_id``: follow ``restart_of`` to a run that restarts nothing known.
 
     Pointer jumping: each step replaces a run's pointer by its pointer's
-    pointer, so a chain of length n resolves in about log2(n) steps.
+    pointer, so a chain of length n resolves in about log2(n) steps. Runs that
+    restart each other in a circle have no root and are left out.
     """
     ensure_checkpoint_dir(job_runs.sparkSession)
     ids = job_runs.select(F.col("run_id").alias("known"))
@@ -25,7 +26,8 @@ def restart_roots(job_runs: DataFrame) -> DataFrame:
         .select("run_id", F.when(F.col("known").isNotNull(), F.col("known")).otherwise(F.col("run_id")).alias("ptr"))
         .checkpoint()
     )
-    while True:
+    roots = pointers.where("run_id = ptr").select(F.col("ptr").alias("root_run_id"))
+    for _ in range(pointers.count().bit_length() + 1):  # longer than any chain takes
         hop = pointers.alias("a").join(pointers.alias("b"), F.col("a.ptr") == F.col("b.run_id")).select(
             F.col("a.run_id").alias("run_id"),
             F.col("b.ptr").alias("ptr"),
@@ -33,7 +35,8 @@ def restart_roots(job_runs: DataFrame) -> DataFrame:
         ).checkpoint()
         pointers = hop.select("run_id", "ptr")
         if hop.where("moved").isEmpty():
-            return pointers.withColumnRenamed("ptr", "root_run_id")
+            break
+    return pointers.withColumnRenamed("ptr", "root_run_id").join(roots, "root_run_id").select("run_id", "root_run_id")
 
 
 RESTART_CHAINS_SQL = """

@@ -7,9 +7,13 @@ import io
 import random
 from collections import Counter
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
+from tablewright.operators import writer
 from tablewright import (
     Input,
     Output,
@@ -340,3 +344,32 @@ def test_table_info_returns_the_ddl(spark, db):
     assert "PARTITIONED BY (p)" in ddl and "USING parquet" in ddl
     with pytest.raises(Exception):
         table_info(spark, db, "no_such_table")
+
+
+def test_failed_copy_of_a_staged_overwrite_keeps_the_staging_table(spark, db, monkeypatch):
+    save(rows(spark, [(1, "a"), (2, "b")]), db, "t")
+
+    def clears_and_fails(df, name, overwrite, overwrite_setting):
+        spark.sql(f"TRUNCATE TABLE {name}")
+        raise OSError("disk full")
+
+    monkeypatch.setattr(writer, "_insert", clears_and_fails)
+    with pytest.raises(writer.StagedCopyFailed, match="_staging_t_") as failure:
+        save(rows(spark, [(3, "c"), (4, None)]), db, "t", staged=True)
+    kept = str(failure.value).rpartition(" ")[2]
+    assert {tuple(r) for r in spark.table(kept).collect()} == {(3, "c"), (4, None)}
+    assert spark.table(f"{db}.t").count() == 0
+
+
+def test_overwrites_with_one_setting_run_side_by_side(spark):
+    both_inside = threading.Barrier(2, timeout=20)
+
+    def overwrite():
+        with writer._overwrite_mode.held(spark, "dynamic"):
+            both_inside.wait()
+
+    before = spark.conf.get(writer.OVERWRITE_SETTING)
+    with ThreadPoolExecutor(2) as pool:
+        for task in [pool.submit(overwrite) for _ in range(2)]:
+            task.result()
+    assert spark.conf.get(writer.OVERWRITE_SETTING) == before

@@ -306,9 +306,9 @@ def _score(packs: pa.Table, answers: pa.Table, buckets: int, tokens: float, dist
     seen = counts[np.searchsorted(pack.words, pack.word_keys)]
     base = np.bincount(pack.word_rows, np.log10((seen + 1) / (tokens + distinct + 1)), rows)
     known = np.bincount(pack.word_rows, seen > 0, rows).astype(np.int64)
-    columns = [batch.column("row"), np.bincount(pack.word_rows, minlength=rows), known, np.full(rows, int(tokens)), base, score]
+    columns = [batch.column("row"), batch.column("text"), np.bincount(pack.word_rows, minlength=rows), known, np.full(rows, int(tokens)), base, score]
     return pa.table([c if isinstance(c, pa.Array) else pa.array(c) for c in columns],
-                    ["row", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+                    ["row", "text", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
 def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128) -> DataFrame:
@@ -323,7 +323,8 @@ def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128) -> DataFra
     the model; its parts must fit a task, so raise it with the corpus.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"), "text")
+    others = [F.col(c) for c in docs.columns if c != "text"] or [F.lit(0).alias("none")]
+    rows = docs.select(F.struct(*others).alias("row"), F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
     packs = rows.mapInArrow(_pack_rows, "pack long, rows binary").checkpoint()
     asked = packs.mapInArrow(
         lambda batches: _ask(batches, buckets), "kind long, bucket long, pack long, size long, keys binary, counts binary"
@@ -339,10 +340,11 @@ def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128) -> DataFra
     top = docs.sparkSession.sparkContext.broadcast(_TopLevels([tuple(r) for r in nodes if r["node"] >= 0]))
     answers = parts.applyInArrow(lambda table: _answer(table, top.value), "kind long, bucket long, pack long, values binary")
     added = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
-    schema = T.StructType([rows.schema["row"]])
+    schema = T.StructType([rows.schema["row"], rows.schema["text"]])
     for name, kind in added.items():
         schema = schema.add(name, kind)
     scored = packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
         lambda own, answered: _score(own, answered, buckets, tokens, distinct), schema
     )
-    return scored.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in added), *added)
+    columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in added]
+    return scored.select(*columns, *added)

@@ -137,14 +137,40 @@ def _packed(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], ["ids", "vectors", "floors", "centre", "radius", "lowest"])
 
 
+def _k_best(results: list[list[np.ndarray]], k: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The k best of several results for each query, and which of them are a query's k-th."""
+    query_ids, ids, scores = columns = [np.concatenate(c) for c in zip(*results, strict=True)]
+    order = np.lexsort((ids, -scores, query_ids))
+    ordered = query_ids[order]
+    rank = np.arange(len(order)) - np.searchsorted(ordered, ordered)
+    return [c[order[rank < k]] for c in columns], rank[rank < k] == k - 1
+
+
 def _pair_search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Query blocks against vector blocks, rows of one query block in sequence.
+
+    Only the k best of each query leave a sequence, and they raise its floor for
+    the blocks that follow.
+    """
+    part, best = None, []
     for batch in batches:
         for pair in range(batch.num_rows):
             row = {name: batch.column(name)[pair].as_py() for name in batch.schema.names}
-            query_ids, ids = (np.frombuffer(row[n], np.int64) for n in ("query_ids", "ids"))
-            queries, vectors = (np.frombuffer(row[n], np.float64).reshape(len(i), -1) for n, i in (("queries", query_ids), ("vectors", ids)))
-            best = _best(queries, vectors, query_ids, ids, k, np.frombuffer(row["floors"], np.float64))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in best], ["query_id", "vec_id", "score"])
+            if row["part"] != part:
+                if best:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in best], ["query_id", "vec_id", "score"])
+                part, best = row["part"], []
+                query_ids, floors = np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["floors"], np.float64).copy()
+                queries = np.frombuffer(row["queries"], np.float64).reshape(len(query_ids), -1)
+            ids = np.frombuffer(row["ids"], np.int64)
+            vectors = np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1)
+            found = _best(queries, vectors, query_ids, ids, k, floors)
+            best, last = _k_best([best, found] if best else [found], k)
+            raised, at = best[2][last], np.searchsorted(best[0][last], query_ids)
+            full = np.isin(query_ids, best[0][last])
+            floors[full] = np.maximum(floors[full], raised[at[full]])
+    if best:
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in best], ["query_id", "vec_id", "score"])
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
@@ -212,8 +238,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: str, k: int = 20, id_column
     )
     loaded = (
         pairs.join(blocks.select("block", "ids", "vectors"), "block")
-        .join(queries.select("part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "floors"), "part")
-        .drop("block", "part")
+        .join(queries.select("part", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"), "floors").hint("merge"), "part")
+        .drop("block")  # the merge join leaves the rows of a query block together
     )
     rest = loaded.mapInArrow(lambda batches: _pair_search(batches, k), found)
     return ranked(rest.unionByName(first.drop("rank"))).select("query_id", F.col("rank").cast("int"), "vec_id", "score")

@@ -64,7 +64,7 @@ def segment_words(words: list[str], vocabulary: Vocabulary) -> Iterator[list[int
     before = ""
     for word in words:
         same = 0
-        for a, b in zip(word, before):  # noqa: B905
+        for a, b in zip(word, before, strict=False):
             if a != b:
                 break
             same += 1

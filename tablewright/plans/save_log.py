@@ -294,6 +294,15 @@ def _row_hashes(landed_rows: DataFrame) -> DataFrame:
     )
 
 
+def _row_digest_sums(landed_rows: DataFrame) -> DataFrame:
+    """Per request, sums over the SHA-256 digests of its rows: they agree for equal multisets of rows only."""
+    # JSON text would cut timestamps to milliseconds.
+    content = [F.unix_micros(c).alias(c) if c == "event_ts" else F.col(c) for c in ROW_CONTENT]
+    digests = landed_rows.select("request_id", F.sha2(F.to_json(F.struct(*content)), 256).alias("_digest"))
+    parts = [F.conv(F.substring("_digest", start, 15), 16, 10).cast("decimal(38,0)") for start in (1, 16, 31, 46)]
+    return digests.groupBy("request_id").agg(*[F.sum(part).alias(f"_d{i}") for i, part in enumerate(parts)])
+
+
 def delivery_groups(save_requests: DataFrame, landed_rows: DataFrame) -> DataFrame:
     """``request_id``, ``group`` and ``log_order`` for every request with rows, grouped by delivery.
 
@@ -303,8 +312,9 @@ def delivery_groups(save_requests: DataFrame, landed_rows: DataFrame) -> DataFra
     built by partial aggregation, so no request's rows meet in one task. Every
     group of two or more requests is then verified exactly: each distinct row
     must occur equally often in every member. Members of a group that fails
-    (a fingerprint collision) are regrouped by their sorted rows.
-    ``group`` is the JSON text of the grouping key.
+    (a fingerprint collision) are regrouped by sums of their rows' SHA-256
+    digests. ``group`` is a SHA-256 of the grouping key, so that the rows
+    joined with it stay short.
     """
     prints = _row_hashes(landed_rows).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2")
@@ -315,7 +325,7 @@ def delivery_groups(save_requests: DataFrame, landed_rows: DataFrame) -> DataFra
         F.struct(*DELIVERY_SETTINGS).alias("_settings"),
     )
     members = requests.join(prints, "request_id").select(
-        "request_id", "log_order", F.to_json(F.struct("_settings", "_n", "_s1", "_s2")).alias("group")
+        "request_id", "log_order", F.sha2(F.to_json(F.struct("_settings", "_n", "_s1", "_s2")), 256).alias("group")
     )
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > 1)
     shared = members.join(sizes, "group")
@@ -335,14 +345,9 @@ def delivery_groups(save_requests: DataFrame, landed_rows: DataFrame) -> DataFra
     )
     fine = members.join(broken, "group", "left_anti")
     suspect = members.join(broken, "group", "left_semi")
-    # Only for colliding fingerprints: regroup by the exact sorted rows of each member.
-    exact = (
-        landed_rows.join(suspect.select("request_id"), "request_id")
-        .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*content))).alias("_rows"))
-    )
-    regrouped = suspect.join(exact, "request_id").select(
-        "request_id", "log_order", F.to_json(F.struct("group", "_rows")).alias("group")
+    digests = _row_digest_sums(landed_rows.join(suspect.select("request_id"), "request_id"))
+    regrouped = suspect.join(digests, "request_id").select(
+        "request_id", "log_order", F.sha2(F.concat_ws(" ", "group", "_d0", "_d1", "_d2", "_d3"), 256).alias("group")
     )
     return fine.unionByName(regrouped)
 

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from tablewright.plans import ingest, replay, save_log
+from tablewright.sources.warehouse_log import LANDED_ROWS_SCHEMA, SAVE_REQUESTS_SCHEMA
 from tablewright.streaming import jobs as streams
 
 from . import bruteforce as bf
@@ -163,8 +164,9 @@ def test_entity_daily_totals(spark, dataset):
     for key, amounts in groups.items():
         present = [a for a in amounts if a is not None]
         want.append(key + (len(amounts), sum(present) if present else None, len(amounts) - len(present)))
-    got = spark_rows(replay.entity_daily_totals(spark, data_dir(dataset)))
-    assert got == counter(want), diff_text(got, counter(want))
+    # Sums of money are compared to the cent, not as rounded floats.
+    got = Counter(tuple(row) for row in replay.entity_daily_totals(spark, data_dir(dataset)).collect())
+    assert got == Counter(want), diff_text(got, Counter(want))
 
 
 @pytest.mark.parametrize("dataset", ["odd", "sf0.001"])
@@ -340,6 +342,24 @@ def test_redelivered_requests_survive_fingerprint_collisions(spark, monkeypatch)
     assert honest == spark_rows(save_log.redelivered_requests(spark, data_dir("odd")))
 
 
+def test_colliding_deliveries_that_differ_by_a_microsecond_stay_apart(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    zero = F.lit(0).cast("decimal(38,0)")
+    monkeypatch.setattr(
+        save_log, "_row_hashes", lambda landed: landed.select("request_id", zero.alias("_h1"), zero.alias("_h2"))
+    )
+    # Made-up deliveries: the second one's event is a microsecond later.
+    at = {number: dt.datetime(2026, 1, 1, microsecond=int(number == 2)) for number in (1, 2, 3)}
+    requests = [{"request_id": number, "db_name": "sales", "requested_ts": at[1]} for number in at]
+    landed = [{"request_id": number, "row_seq": 1, "event_ts": at[number]} for number in at]
+    groups = save_log.delivery_groups(
+        spark.createDataFrame(requests, SAVE_REQUESTS_SCHEMA), spark.createDataFrame(landed, LANDED_ROWS_SCHEMA)
+    )
+    group = {r["request_id"]: r["group"] for r in groups.collect()}
+    assert group[1] == group[3] != group[2]
+
+
 def test_point_in_time_reads_in_several_passes(spark, monkeypatch):
     one_pass = spark_rows(replay.point_in_time_reads(spark, data_dir("odd")))
     monkeypatch.setattr(replay, "PREDICATES_PER_PASS", 2)

@@ -24,7 +24,8 @@ from tablewright.llm.blocks import text_blocks
 
 MODEL_FILE = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0  # below the worst piece, for a character without a piece of its own
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 1 << 20
+SOLVED_CHARS = 4 << 20  # of words whose ids a task keeps for its next blocks
 _WORDS = re.compile(" *[^ ]+| +")  # a word is marked by the spaces before it
 
 
@@ -93,10 +94,15 @@ def segment_words(words: list[str], vocabulary: Vocabulary) -> Iterator[list[int
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    ids: dict[str, bytes] = {}
+    held = 0
     for rows, texts in text_blocks(batches, "text", BLOCK_BYTES):
+        if held > SOLVED_CHARS:
+            ids, held = {}, 0
         split = [_WORDS.findall(" " + t.decode()) if t else [] for t in texts]
-        words = sorted(set().union(*split))
-        ids = {w: np.array(i, "<u4").tobytes() for w, i in zip(words, segment_words(words, vocabulary), strict=True)}
+        new = sorted(set().union(*split) - ids.keys())
+        held += sum(map(len, new))
+        ids.update((w, np.array(i, "<u4").tobytes()) for w, i in zip(new, segment_words(new, vocabulary), strict=True))
         encoded = [b"".join(map(ids.__getitem__, words)) for words in split]
         yield pa.RecordBatch.from_arrays([rows.column("row"), pa.array(encoded, pa.binary())], ["row", "piece_ids"])
 

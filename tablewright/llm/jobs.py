@@ -15,7 +15,7 @@ from tablewright.llm.near_duplicates import near_duplicate_groups, simhash_finge
 from tablewright.llm.language_model import score_texts
 from tablewright.llm.nearest_neighbours import nearest_neighbours
 from tablewright.llm.packing import pack_documents
-from tablewright.llm.pieces import decode_pieces, encode_pieces
+from tablewright.llm.pieces import encode_pieces
 from tablewright.llm.quality_classifier import fit_quality_model, score_quality
 from tablewright.llm.quality_rules import judge_quality, text_measures
 from tablewright.llm.repeated_passages import remove_repeated_passages
@@ -113,11 +113,10 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of every document as count and checksum, and digests of the text and of what the ids decode to."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
-    encoded = encode_pieces(docs.withColumn("text_sha256", F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256)))
-    return decode_pieces(encoded.drop("text")).select(
+    return encode_pieces(docs, decode=True).select(
         "doc_id",
         (F.octet_length("piece_ids") / 4).cast("long").alias("n_pieces"),
         F.crc32("piece_ids").alias("ids_crc32"),
-        "text_sha256",
+        F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256).alias("text_sha256"),
         F.sha2(F.encode("decoded_text", "UTF-8"), 256).alias("decoded_sha256"),
     )

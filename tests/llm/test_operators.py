@@ -183,6 +183,9 @@ def test_chat_layouts_give_the_same_turns_and_read_back_exactly(spark):
 def test_piece_encoding_reads_back_and_finds_the_best_path(docs):
     back = decode_pieces(encode_pieces(docs)).select("text", "decoded_text").collect()
     assert all((r.text or "") == r.decoded_text for r in back)
+    in_one_pass = encode_pieces(docs, decode=True)
+    assert in_one_pass.columns == [*docs.columns, "piece_ids", "decoded_text"]
+    assert Counter((r.text, r.decoded_text) for r in in_one_pass.collect()) == Counter(map(tuple, back))
     vocabulary = load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
     score = dict(vocabulary.pieces.values())
 

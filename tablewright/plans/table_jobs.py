@@ -30,6 +30,7 @@ from tablewright.operators.catalog import (
     table_exists,
     unique_name,
 )
+from tablewright.operators.compaction import compact_table, table_files
 from tablewright.operators.contracts import PartitionMismatch, SchemaMismatch
 from tablewright.operators.names import qualified
 from tablewright.operators.transform import Input, Output, transformation
@@ -231,6 +232,26 @@ def overwrite_partitions(spark: SparkSession, source_dir: str) -> DataFrame:
     return _columns(read_table(spark, db, "events"), events.columns)
 
 
+def compact_appended_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Append events in four deliveries, merge the small files they leave, and report rows and files per partition."""
+    events = read_source(spark, source_dir, "events")
+    db = _new_database(spark, "compact_appended_events")
+    for delivery in range(4):
+        save(events.where(F.pmod("event_id", F.lit(4)) == delivery), db, "events", mode="append", partition_cols=["event_type"])
+
+    def counted(suffix: str) -> DataFrame:
+        return table_files(spark, db, "events").groupBy("event_type").agg(
+            F.sum("n_rows").alias(f"rows_{suffix}"), F.count(F.lit(1)).alias(f"files_{suffix}")
+        )
+
+    save(counted("before"), db, "files_before")
+    compact_table(spark, db, "events")
+    before, after = read_table(spark, db, "files_before"), counted("after").withColumnRenamed("event_type", "type_after")
+    return before.join(after, F.col("event_type").eqNullSafe(F.col("type_after")), "full").select(
+        F.coalesce("event_type", "type_after").alias("event_type"), "rows_before", "rows_after", "files_before", "files_after"
+    )
+
+
 CLICKS_THEN_VIEWS_SQL = """
 SELECT * FROM events WHERE event_type = 'click'
 UNION ALL

@@ -67,10 +67,22 @@ def _targets(table_defs: DataFrame) -> DataFrame:
     )
 
 
+def _keyed(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("_db_key", F.lower("db_name")).withColumn("_table_key", F.lower("table_name"))
+
+
 def with_targets(requests: DataFrame, table_defs: DataFrame) -> DataFrame:
     """Attach the target definition found by database and table name, case ignored."""
-    keyed = requests.withColumn("_db_key", F.lower("db_name")).withColumn("_table_key", F.lower("table_name"))
-    return keyed.join(_targets(table_defs), ["_db_key", "_table_key"], "left")
+    return _keyed(requests).join(_targets(table_defs), ["_db_key", "_table_key"], "left")
+
+
+def _hashed_signatures(texts: DataFrame, column: str, name: str) -> DataFrame:
+    """SHA-256 of each distinct schema text as ``_text_hash``, and of its signature as ``name``."""
+    return signatures(texts, column).select(_text_hash(column), F.sha2("signature", 256).alias(name))
+
+
+def _text_hash(column: str) -> Column:
+    return F.unhex(F.sha2(column, 256)).alias("_text_hash")
 
 
 def _reason(live_db: Column, same_schema: Column) -> Column:
@@ -96,22 +108,16 @@ def validate_requests(save_requests: DataFrame, table_defs: DataFrame, warehouse
     Adds ``table_id``, ``stored_partition_cols``, ``accepted``, ``reason`` and
     ``mode`` (the effective write mode, null meaning overwrite) to the request
     columns; the schema texts are left out. Schemas are compared through
-    canonical signatures computed once per distinct text; the request log is
-    shuffled carrying only a SHA-256 of its signature, not the text.
+    canonical signatures computed once per distinct text. Every text is hashed
+    where it is read, so that the request log is shuffled without it.
     """
-    incoming = signatures(save_requests, "incoming_schema_json").select(
-        "incoming_schema_json", F.sha2("signature", 256).alias("_incoming_sig")
-    )
-    requests = distinct_requests(
-        save_requests.join(incoming, "incoming_schema_json", "left").drop("incoming_schema_json")
-    )
-    stored = signatures(table_defs, "schema_json").select(
-        F.col("schema_json").alias("stored_schema_json"), F.sha2("signature", 256).alias("_stored_sig")
-    )
-    requests = (
-        with_targets(requests, table_defs)
-        .join(stored, "stored_schema_json", "left")
-        .drop("stored_schema_json")
+    incoming = _hashed_signatures(save_requests, "incoming_schema_json", "_incoming_sig")
+    hashed = save_requests.select("*", _text_hash("incoming_schema_json")).drop("incoming_schema_json")
+    requests = distinct_requests(hashed.join(incoming, "_text_hash", "left").drop("_text_hash"))
+    stored = _hashed_signatures(table_defs, "schema_json", "_stored_sig")
+    targets = _targets(table_defs).select("*", _text_hash("stored_schema_json")).drop("stored_schema_json")
+    requests = _keyed(requests).join(
+        targets.join(stored, "_text_hash", "left").drop("_text_hash"), ["_db_key", "_table_key"], "left"
     )
     databases = warehouse_dbs.select(F.lower("db_name").alias("_db_key"), F.col("dropped_ts").alias("_dropped_ts"))
     databases = databases.withColumn("_db_found", F.lit(True))

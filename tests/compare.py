@@ -27,7 +27,7 @@ def norm(value):
     if isinstance(value, bool):
         return value
     if isinstance(value, decimal.Decimal):
-        return norm(float(value))
+        return value  # exact, whatever its scale
     if isinstance(value, float):
         if math.isnan(value):
             return "nan"

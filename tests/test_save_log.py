@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import duckdb
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 
 from tablewright.plans import ingest, replay, save_log
-from tablewright.sources.warehouse_log import LANDED_ROWS_SCHEMA, SAVE_REQUESTS_SCHEMA
+from tablewright.sources.warehouse_log import LANDED_ROWS_SCHEMA, SAVE_REQUESTS_SCHEMA, load_warehouse_log
 from tablewright.streaming import jobs as streams
 
 from . import bruteforce as bf
@@ -426,3 +427,17 @@ def test_schema_drift_by_table(spark, dataset):
     want = counter(key + tuple(v) for key, v in groups.items())
     got = spark_rows(save_log.schema_drift_by_table(spark, data_dir(dataset)))
     assert got == want, diff_text(got, want)
+
+
+def test_requests_are_shuffled_without_their_schema_text(spark):
+    log = load_warehouse_log(spark, data_dir("sf0.001"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        decided = save_log.validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+        plan = spark._jvm.PythonSQLUtils.explainString(decided._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    carrying = [columns for columns in inputs if "request_id" in columns]
+    assert carrying and not any("schema_json" in columns for columns in carrying)

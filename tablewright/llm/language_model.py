@@ -9,10 +9,11 @@ whole text, so its negative logarithm is a code length.
 The counts cover every context of the corpus and grow with it, so no task holds
 the model. Documents travel in packs of bounded size; a pack asks for each of
 its distinct byte strings (contexts with next byte) once, the tree is built in
-parts that share their two latest context bytes, and each part answers the
-packs. Only the two top levels, at most 65,280 nodes whatever the corpus, are
-gathered and sent to all. A word-count model with add-one smoothing is computed
-in the same passes as a baseline.
+parts, and each part answers the packs. A part's strings share their two latest
+context bytes, or more where such a context is too common for one task: a sample
+of the texts shows which contexts to split by a further byte. Only the contexts
+above the parts are gathered and sent to all. A word-count model with add-one
+smoothing is computed in the same passes as a baseline.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ SLICE_ROWS = 256  # so that a row's number fits the byte beside a packed string
 SLICE_BYTES = 512 << 10
 END_WORD = np.uint64(0)  # stands for the end of a text among word hashes
 STRINGS, WORDS = 0, 1
+PART_CONTEXT = 2  # latest context bytes that a part's strings share at least
+PART_BYTES = 16 << 20  # of text, whose strings a task can hold
+SAMPLES = 4096  # of the strings of PART_BYTES
+LEVEL_SHIFT = 56  # a node's number has the length of its context above the context
 LOG_2 = np.log(2)
 PRECISION = 10_000  # a byte's log10 probability travels as a multiple of 1 / PRECISION
 
@@ -86,6 +91,31 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs], position
 
 
+def _sampled(texts: list[bytes], step: int, seed: int) -> np.ndarray:
+    """Context (latest byte first) at a random byte out of every ``step``."""
+    margin = b"\n" * CONTEXT_BYTES
+    data = np.frombuffer(margin + margin.join(_normalised(texts)), np.uint8).astype(np.int64)
+    at = np.arange(CONTEXT_BYTES, len(data), step)
+    at += np.random.RandomState(seed % 2**32).randint(0, step, len(at))
+    at = at[at < len(data)]
+    return sum(data[at - back] << 8 * (CONTEXT_BYTES - back) for back in range(1, CONTEXT_BYTES + 1))
+
+
+def _shared_bytes(strings: np.ndarray, common: list[np.ndarray]) -> np.ndarray:
+    """How many latest context bytes the part of each of the ordered strings shares.
+
+    ``common`` holds the ordered contexts to split, by length from PART_CONTEXT on.
+    """
+    shared = np.full(len(strings), PART_CONTEXT)
+    for length, contexts in enumerate(common, PART_CONTEXT):
+        shift = np.uint64(8 * (CONTEXT_BYTES + 1 - length))
+        first = np.searchsorted(strings, contexts << shift)
+        last = np.searchsorted(strings, contexts + np.uint64(1) << shift)
+        for a, b in zip(first.tolist(), last.tolist(), strict=True):
+            shared[a:b] = length + 1
+    return shared
+
+
 class _Pack:
     """Texts of one pack: its distinct strings and words with their counts in learning texts."""
 
@@ -116,9 +146,9 @@ class _Pack:
         self.words, position = _distinct(self.word_keys)
         self.word_counts = np.bincount(position, learn[self.word_rows], len(self.words)).astype(np.int64)
 
-    def parts(self, buckets: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    def parts(self, buckets: int, common: list[np.ndarray]) -> Iterator[tuple[int, int, np.ndarray]]:
         """Kind, bucket and positions of the keys that go there."""
-        latest = mix(self.strings >> np.uint64(8 * (CONTEXT_BYTES - 1)))
+        latest = mix(self.strings >> (8 * (CONTEXT_BYTES + 1 - _shared_bytes(self.strings, common))).astype(np.uint64))
         for kind, spread in ((STRINGS, latest), (WORDS, mix(self.words))):
             bucket = (spread % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
@@ -153,18 +183,18 @@ def _kt_log(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 
 class _Levels:
-    """Context tree from the deepest level up to contexts of two bytes, for ordered strings that share those bytes' bucket."""
+    """Context tree from the deepest level up to contexts of ``shared`` bytes, for all strings of some such contexts, in order."""
 
-    def __init__(self, strings: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, strings: np.ndarray, counts: np.ndarray, shared: int) -> None:
         # Per level: ordered strings, their counts, and where each string of the level below goes.
         self.levels = [(strings, counts.astype(float), np.arange(len(strings)))]
-        for _ in range(CONTEXT_BYTES - 1):
+        for _ in range(CONTEXT_BYTES + 1 - shared):
             below, seen, _ = self.levels[-1]
             shorter, position = _distinct(below >> np.uint64(16) << np.uint64(8) | below & np.uint64(255))
             self.levels.append((shorter, np.bincount(position, seen, len(shorter)), position))
 
     def decisions(self) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each of a byte's eight bits: the strings' nodes above, bits, mixed chances and whether learnt; then those nodes' sums.
+        """For each of a byte's eight bits: the strings' bits, mixed chances, whether learnt and places among the nodes above; then those nodes and their sums.
 
         Ordered strings are ordered by any leading part of their last byte too,
         so a node (a context and the byte's bits so far) is a run of strings.
@@ -184,10 +214,10 @@ class _Levels:
                 if level:
                     children = np.bincount(node[position[runs]], weight, len(starts))
                 if level == len(self.levels) - 1:
-                    # Bits so far behind a leading one, as in the top levels' node numbers.
+                    # Context, then the bits so far behind a leading one.
                     so_far = (strings & np.uint64(255) | np.uint64(256)) >> np.uint64(8 - depth)
                     names = (strings >> np.uint64(8) << np.uint64(8) | so_far).astype(np.int64)
-                    yield names[element], bit, chance, learnt, names[starts], zeros, ones, children
+                    yield bit, chance, learnt, at, names[starts], zeros, ones, children
                     break
                 estimate = _kt_log(zeros, ones)
                 here = (np.where(bit, ones[at], zeros[at]) + 0.5) / ((zeros + ones)[at] + 1)
@@ -200,27 +230,47 @@ class _Levels:
                 learnt, runs = (zeros + ones)[at] > 0, starts
 
 
+def _trees(strings: np.ndarray, counts: np.ndarray, common: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, _Levels]]:
+    """Trees of a bucket's ordered strings: shared context bytes, positions of the strings, and levels."""
+    shared = _shared_bytes(strings, common)
+    for length in np.unique(shared).tolist():
+        at = np.flatnonzero(shared == length)
+        yield length, at, _Levels(strings[at], counts[at], length)
+
+
+def _shorter(names: np.ndarray) -> np.ndarray:
+    """Nodes without the oldest byte of their contexts."""
+    return names >> 16 << 8 | names & 255
+
+
 class _TopLevels:
-    """Contexts of one byte and of none."""
-
-    def __init__(self, rows: list) -> None:
-        zeros, ones, children = (np.zeros(1 << 16) for _ in range(3))
-        for node, a, b, c in rows:
-            zeros[node], ones[node], children[node] = a, b, c
-        self.levels = []
-        for _ in range(2):
+    """Contexts above the parts, by length."""
+
+    def __init__(self, nodes: np.ndarray, *sums: np.ndarray) -> None:
+        """``sums`` are the zeros, ones and children's weights that the parts add to the nodes."""
+        self.levels: list[tuple[np.ndarray, ...]] = []
+        length = nodes >> LEVEL_SHIFT
+        names, carried = np.zeros(0, np.int64), [np.zeros(0)] * 3
+        for level in range(CONTEXT_BYTES - 1, -1, -1):
+            own = length == level
+            names, position = _distinct(np.concatenate([names, nodes[own] & (1 << LEVEL_SHIFT) - 1]))
+            zeros, ones, children = (
+                np.bincount(position, np.concatenate([a, b[own]]), len(names)) for a, b in zip(carried, sums, strict=True)
+            )
             estimate = _kt_log(zeros, ones)
             weight = np.logaddexp(estimate, children) - LOG_2
-            self.levels.append((zeros, ones, np.exp(estimate - LOG_2 - weight)))
-            zeros, ones, children = (x.reshape(-1, 256).sum(axis=0) for x in (zeros, ones, weight))
-
-    def log10(self, node: np.ndarray, bit: np.ndarray, chance: np.ndarray, learnt: np.ndarray) -> np.ndarray:
-        """Log10 probability of each string's bit."""
-        for at, (zeros, ones, stop) in zip((node, node & 255), self.levels, strict=True):
-            total = zeros[at] + ones[at]
-            here = (np.where(bit, ones[at], zeros[at]) + 0.5) / (total + 1)
-            chance = np.where(learnt, stop[at] * here + (1 - stop[at]) * chance, here)
+            self.levels.insert(0, (names, zeros, ones, np.exp(estimate - LOG_2 - weight)))
+            names, carried = _shorter(names), [zeros, ones, weight]
+
+    def log10(self, level: int, bit: np.ndarray, chance: np.ndarray, learnt: np.ndarray, at: np.ndarray, names: np.ndarray) -> np.ndarray:
+        """Log10 probability of each string's bit; ``at`` is its place among the nodes ``names`` of the level."""
+        for known, zeros, ones, stop in self.levels[level::-1]:
+            node = np.searchsorted(known, names)[at]
+            total = zeros[node] + ones[node]
+            here = (np.where(bit, ones[node], zeros[node]) + 0.5) / (total + 1)
+            chance = np.where(learnt, stop[node] * here + (1 - stop[node]) * chance, here)
             learnt = total > 0
+            names = _shorter(names)
         return np.log10(chance)
 
 
@@ -228,15 +278,16 @@ def _unpacked(rows: bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows).read_next_batch()
 
 
-def _pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_rows(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
     from pyspark import TaskContext
 
     number = TaskContext.get().partitionId() << 32
-    for rows, _ in text_blocks(batches, "text", PACK_BYTES):
+    for rows, texts in text_blocks(batches, "text", PACK_BYTES):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
             stream.write_batch(rows)
-        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([sink.getvalue().to_pybytes()])], ["pack", "rows"])
+        columns = [[number], [sink.getvalue().to_pybytes()], [_sampled(texts, step, number)]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["pack", "rows", "contexts"])
         number += 1
 
 
@@ -246,12 +297,28 @@ def _opened(rows: bytes) -> tuple[pa.RecordBatch, _Pack]:
     return batch, _Pack(texts, batch.column("learn").to_numpy(zero_copy_only=False).astype(bool))
 
 
-def _ask(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+def _common_contexts(packs: DataFrame, step: int, part_bytes: int) -> tuple[int, list[np.ndarray]]:
+    """Bytes of text, and the ordered contexts by length that stand before more than a quarter of a part's bytes."""
+    lengths = [0, *range(PART_CONTEXT, CONTEXT_BYTES)]
+    prefixes = F.array(*(F.struct(F.lit(n).alias("length"), F.shiftright("context", 8 * (CONTEXT_BYTES - n)).alias("context")) for n in lengths))
+    found = (
+        packs.select(F.explode("contexts").alias("context"))
+        .select(F.inline(prefixes))
+        .groupBy("length", "context")
+        .agg((F.count("*") * step).alias("bytes"))
+        .where((F.col("length") == 0) | (F.col("bytes") > part_bytes // 4))
+        .collect()  # at most four contexts of each length for every part
+    )
+    common = [np.array(sorted(r["context"] for r in found if r["length"] == n), np.uint64) for n in lengths[1:]]
+    return sum(r["bytes"] for r in found if r["length"] == 0), common
+
+
+def _ask(batches: Iterator[pa.RecordBatch], buckets: int, common: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for number, rows in zip(batch.column("pack").to_pylist(), batch.column("rows"), strict=True):
             _, pack = _opened(rows.as_py())
             asked = []
-            for kind, bucket, at in pack.parts(buckets):
+            for kind, bucket, at in pack.parts(buckets, common):
                 keys, counts = (pack.strings, pack.string_counts) if kind == STRINGS else (pack.words, pack.word_counts)
                 steps = np.diff(keys[at], prepend=np.uint64(0))
                 asked.append((kind, bucket, number, len(at), _squeezed(steps), _squeezed(counts[at].astype(np.uint32))))
@@ -268,30 +335,35 @@ def _merged(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
     return table.column("kind")[0].as_py(), ordered, np.bincount(position, np.concatenate(counts), len(ordered)), position
 
 
-def _summary(table: pa.Table) -> pa.Table:
+def _summary(table: pa.Table, common: list[np.ndarray]) -> pa.Table:
     """What a bucket adds to the top levels; for words, node -1 with the sum of counts and the number of words learnt."""
     kind, keys, counts, _ = _merged(table)
     if kind == WORDS:
         columns = [[-1], [float(counts.sum())], [float((counts > 0).sum())], [0.0]]
     else:
-        columns = [np.concatenate(c) for c in zip(*(d[4:] for d in _Levels(keys, counts).decisions()), strict=True)]
+        sums = [(d[4] | shared - 1 << LEVEL_SHIFT, *d[5:]) for shared, _, tree in _trees(keys, counts, common) for d in tree.decisions()]
+        columns = [np.concatenate(c) for c in zip(*sums, strict=True)]
     return pa.table([pa.array(c) for c in columns], ["node", "zeros", "ones", "children"])
 
 
-def _answer(table: pa.Table, top: _TopLevels) -> pa.Table:
+def _answer(table: pa.Table, top: _TopLevels, common: list[np.ndarray]) -> pa.Table:
     kind, keys, counts, position = _merged(table)
-    values = counts if kind == WORDS else PRECISION * sum(top.log10(*d[:4]) for d in _Levels(keys, counts).decisions())
+    values = counts
+    if kind == STRINGS:
+        values = np.zeros(len(keys))
+        for shared, at, tree in _trees(keys, counts, common):
+            values[at] = PRECISION * sum(top.log10(shared - 1, *d[:5]) for d in tree.decisions())
     sizes = table.column("size").to_numpy()
     parts = np.split(np.rint(np.abs(values)).astype(np.uint32)[position], np.cumsum(sizes)[:-1])
     return pa.table([table.column(c) for c in ("kind", "bucket", "pack")] + [pa.array([_squeezed(p) for p in parts], pa.binary())],
                     ["kind", "bucket", "pack", "values"])
 
 
-def _score(packs: pa.Table, answers: pa.Table, buckets: int, tokens: float, distinct: float) -> pa.Table:
+def _score(packs: pa.Table, answers: pa.Table, buckets: int, common: list[np.ndarray], tokens: float, distinct: float) -> pa.Table:
     batch, pack = _opened(packs.column("rows")[0].as_py())
     found = {(k, b): v for k, b, v in zip(*(answers.column(c).to_pylist() for c in ("kind", "bucket", "values")), strict=True)}
     chances, counts = np.zeros(len(pack.strings)), np.zeros(len(pack.words))
-    for kind, bucket, at in pack.parts(buckets):
+    for kind, bucket, at in pack.parts(buckets, common):
         target, unit = (chances, -PRECISION) if kind == STRINGS else (counts, 1)
         target[at] = _unsqueezed(found[kind, bucket], len(at), np.uint32) / unit
     rows = batch.num_rows
@@ -311,7 +383,7 @@ def _score(packs: pa.Table, answers: pa.Table, buckets: int, tokens: float, dist
                     ["row", "text", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
 
-def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128) -> DataFrame:
+def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128, part_bytes: int = PART_BYTES) -> DataFrame:
     """Log10 probability of every text under a model learnt from the rows where the condition ``learn_from`` holds.
 
     Texts are lower-cased (A-Z) sequences of words and an end mark. Adds to all
@@ -319,32 +391,37 @@ def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128) -> DataFra
     ``base_score`` of the add-one word-count model, ``n_tokens`` (words and the
     end), ``n_known`` (tokens met in learning) and ``train_tokens``; columns of
     these names are replaced. A null text is an empty one: just the end. Without
-    any learning rows every bit has probability one half. ``buckets`` divides
-    the model; its parts must fit a task, so raise it with the corpus.
+    any learning rows every bit has probability one half. The model is
+    divided into ``buckets``, or more if a bucket would get the strings of more
+    than ``part_bytes`` of text, which must fit a task.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     others = [F.col(c) for c in docs.columns if c != "text"] or [F.lit(0).alias("none")]
     rows = docs.select(F.struct(*others).alias("row"), F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
-    packs = rows.mapInArrow(_pack_rows, "pack long, rows binary").checkpoint()
+    step = max(1, part_bytes // SAMPLES)
+    packs = rows.mapInArrow(lambda batches: _pack_rows(batches, step), "pack long, rows binary, contexts array<long>").checkpoint()
+    size, common = _common_contexts(packs, step, part_bytes)
+    packs, buckets = packs.drop("contexts"), max(buckets, -(-size // part_bytes))
     asked = packs.mapInArrow(
-        lambda batches: _ask(batches, buckets), "kind long, bucket long, pack long, size long, keys binary, counts binary"
+        lambda batches: _ask(batches, buckets, common), "kind long, bucket long, pack long, size long, keys binary, counts binary"
     )  # asked for twice below: packing the answers' keys again costs less than storing them
     parts = asked.groupBy("kind", "bucket")
     nodes = (
-        parts.applyInArrow(_summary, "node long, zeros double, ones double, children double")
+        parts.applyInArrow(lambda table: _summary(table, common), "node long, zeros double, ones double, children double")
         .groupBy("node")
         .agg(F.sum("zeros"), F.sum("ones"), F.sum("children"))
-        .collect()  # at most 65,280 nodes and the word totals
+        .toArrow()  # the contexts above the parts, and the word totals
     )
-    tokens, distinct = next(((r[1], r[2]) for r in nodes if r["node"] == -1), (0.0, 0.0))
-    top = docs.sparkSession.sparkContext.broadcast(_TopLevels([tuple(r) for r in nodes if r["node"] >= 0]))
-    answers = parts.applyInArrow(lambda table: _answer(table, top.value), "kind long, bucket long, pack long, values binary")
+    node, *sums = (c.to_numpy() for c in nodes.columns)
+    tokens, distinct = (float(c[node == -1].sum()) for c in sums[:2])
+    top = docs.sparkSession.sparkContext.broadcast(_TopLevels(node[node >= 0], *(c[node >= 0] for c in sums)))
+    answers = parts.applyInArrow(lambda table: _answer(table, top.value, common), "kind long, bucket long, pack long, values binary")
     added = {"n_tokens": "long", "n_known": "long", "train_tokens": "long", "base_score": "double", "score": "double"}
     schema = T.StructType([rows.schema["row"], rows.schema["text"]])
     for name, kind in added.items():
         schema = schema.add(name, kind)
     scored = packs.groupBy("pack").cogroup(answers.groupBy("pack")).applyInArrow(
-        lambda own, answered: _score(own, answered, buckets, tokens, distinct), schema
+        lambda own, answered: _score(own, answered, buckets, common, tokens, distinct), schema
     )
     columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c not in added]
     return scored.select(*columns, *added)

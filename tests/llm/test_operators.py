@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewright.llm.chat_format import canonical_turns, format_turns, learned_text, read_turns
-from tablewright.llm.language_model import score_texts
+from tablewright.llm.language_model import STRINGS, _common_contexts, _Pack, _pack_rows, score_texts
 from tablewright.llm.near_duplicates import covering_masks, drop_near_duplicates, near_duplicate_groups, simhash_fingerprints
 from tablewright.llm.nearest_neighbours import hilbert_keys, nearest_neighbours
 from tablewright.llm.packing import choose_cuts, pack_documents
@@ -236,6 +236,22 @@ def test_language_model_learns_and_is_a_distribution(spark):
     assert scores[1000].base_score == pytest.approx(base) and scores[1000].train_tokens == sum(tokens.values())
 
 
+def test_language_model_splits_contexts_too_common_for_one_part(spark):
+    rng = random.Random(9)
+    texts = ["".join(rng.choice("abcdefgh") + "th" + rng.choice("aeiou ") for _ in range(200)) for _ in range(40)]
+    docs = spark.createDataFrame([(i, t, i % 4 > 0) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    packs = docs.coalesce(1).mapInArrow(lambda batches: _pack_rows(batches, 1), "pack long, rows binary, contexts array<long>")
+    _, common = _common_contexts(packs, 1, 400)
+    pack = _Pack([t.encode() for t in texts], np.ones(len(texts), bool))
+
+    def largest(split):
+        return max(len(at) for kind, _, at in pack.parts(1 << 30, split) if kind == STRINGS)
+
+    assert largest([]) > 100 >= largest(common)
+    whole, parts = ({r.doc_id: r.score for r in score_texts(docs, "learn", part_bytes=b).collect()} for b in (1 << 24, 400))
+    assert parts == pytest.approx(whole, abs=0.05)  # bytes are rounded to 1 / 10,000
+
+
 def test_nearest_neighbours_match_all_pairs(spark):
     grid = np.array([[x, y] for x in range(16) for y in range(16)])
     path = grid[np.argsort(hilbert_keys(grid, 4))]

@@ -13,10 +13,11 @@ edges have equal anchors, so edges only need comparing within an anchor:
    other path of its anchor branches from is decided as a whole.
 2. Where different paths meet at an anchor, their edges are compared one by one.
 3. The decisions join the paths' source coordinates (text and first word), and
-   each document checks and cuts the spans against its own words.
+   each document cuts the spans out of its own words.
 
-A path's identity is 128 bits of hash (anchor and path); single edges compare by
-32 bits of hash within their anchor's 64.
+Paths and single edges compare by 64 bits of hash within their anchor's 64, not
+word by word: among ten million different edges of one anchor, the chance that
+any two are taken for equal is about three in a million.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def _distinct_paths(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         found = _paths(texts, window)
         if found:
             _, _, counts, anchor, path, every, _ = found
-            parts.append((anchor, path, np.ones(len(path), np.int64), counts, every.astype(np.uint32).view(np.int32)))
+            parts.append((anchor, path, np.ones(len(path), np.int64), counts, every.view(np.int64)))
         size += sum(map(len, texts))
         if parts and size >= COMBINE_BYTES:
             yield combined(parts)
@@ -170,7 +171,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = docs.select("text", *(c.alias(n) for n, c in key.items()))
 
     paths = docs.select("text").mapInArrow(
-        lambda batches: _distinct_paths(batches, window), "anchor long, path long, copies long, edges array<int>"
+        lambda batches: _distinct_paths(batches, window), "anchor long, path long, copies long, edges array<long>"
     )
     # Everything up to `decided` is clustered by anchor: one shuffle serves all steps.
     compact = (

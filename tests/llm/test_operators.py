@@ -20,7 +20,7 @@ from tablewright.llm.packing import choose_cuts, pack_documents
 from tablewright.llm.pieces import MODEL_FILE, decode_pieces, encode_pieces, load_vocabulary, segment_words
 from tablewright.llm.quality_classifier import fit_quality_model, score_quality
 from tablewright.llm.quality_rules import judge_quality, text_measures
-from tablewright.llm.repeated_passages import remove_repeated_passages
+from tablewright.llm.repeated_passages import _paths, remove_repeated_passages
 from tablewright.llm.sharding import assign_shards, write_shards
 
 # "row", "spans", "shard", "score" and "kept_text" clash with names that operators use or add.
@@ -78,6 +78,20 @@ def test_repeated_passages_match_counting_every_window(docs, window):
     assert Counter((r.doc_id, r.n_words, r.n_removed, r.kept_text) for r in cut.collect()) == expected
 
 
+def test_different_passages_around_a_common_line_stay(spark):
+    line = "all rights reserved by the owners of this"  # made up, as are the words after it
+    made = [f"{line} w{i}".encode() for i in range(400_000)]
+    _, _, _, anchor, _, every, _ = _paths(made, 9)
+    values, counts = np.unique(anchor, return_counts=True)
+    same = np.flatnonzero(anchor == values[counts.argmax()])
+    low = every[same].astype(np.uint32)
+    order = np.argsort(low)
+    at = np.flatnonzero(low[order][1:] == low[order][:-1])[0]
+    alike = [made[same[order[i]]].decode() for i in (at, at + 1)]  # half of their hashes' bits are equal
+    cut = remove_repeated_passages(spark.createDataFrame([(t,) for t in alike], "text string"), window=9)
+    assert sorted(r.kept_text for r in cut.collect()) == sorted(alike)
+
+
 def test_covering_masks_leave_no_pair_out():
     rng = random.Random(1)
     masks = covering_masks(4)

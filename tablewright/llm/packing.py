@@ -13,6 +13,7 @@ cut in constant time.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from base64 import b64decode
@@ -28,6 +29,7 @@ from pyspark.sql import types as T
 from tablewright.llm.blocks import text_blocks
 
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+ADDED_TOKENS_FILE = "byte_bpe_50k.json"  # strings with an id of their own, such as <|endoftext|>
 # How the vocabulary's texts were split before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_DOCUMENT = 0
@@ -60,12 +62,14 @@ def _encoder(folder: str) -> Callable[[str], np.ndarray]:
 
     with open(os.path.join(folder, VOCABULARY_FILE), "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    words = _WordIds(encode)
+    with open(os.path.join(folder, ADDED_TOKENS_FILE), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
+    words = _WordIds(encoding.encode_ordinary)
 
     def ids(text: str) -> np.ndarray:
-        if _OTHER_SPACES.search(text):
-            return np.array(encode(text), "<u4")
+        if _OTHER_SPACES.search(text) or any(token in text for token in added):
+            return np.array(encoding.encode(text, allowed_special="all"), "<u4")
         return np.frombuffer(b"".join(map(words.__getitem__, _WORDS.findall(text))), "<u4")
 
     return ids
@@ -154,7 +158,7 @@ def pack_documents(
     ``sequence_id`` (unique, not gapless) and ``offset`` in the sequence.
     Documents keep the order of the input and are not shuffled; each block of a
     task's input ends its last sequence, so padding there stays below one
-    sequence in some thousand. ``tokenizer_dir`` holds the vocabulary file and
+    sequence in some thousand. ``tokenizer_dir`` holds the vocabulary files and
     defaults to the environment variable TOKENIZER_DIR of each process.
     """
     schema = T.StructType([docs.schema[id_column]])

@@ -140,9 +140,11 @@ def test_cuts_cost_no_more_than_any_other():
         assert cost == best[positions[-1]]
 
 
-def test_packed_pieces_hold_every_token_once(docs):
+def test_packed_pieces_hold_every_token_once(spark, docs):
     from tokenizers import Tokenizer
 
+    marked = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\xa0c <|endoftext"]  # made up: control strings inside texts
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame([(2000 + i, t) for i, t in enumerate(marked)], "doc_id long, text string"))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces = pack_documents(docs, sequence_tokens=128).collect()
     ends = {}

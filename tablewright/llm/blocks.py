@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)
@@ -26,15 +27,16 @@ def text_blocks(
     A slice holds at most ``max_bytes`` of text unless a single text is longer.
     """
     for batch in batches:
-        texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
-        start, size = 0, 0
-        for i, text in enumerate(texts):
-            if i > start and (size + len(text) > max_bytes or i - start >= max_rows):
-                yield batch.slice(start, i - start), texts[start:i]
-                start, size = i, 0
-            size += len(text)
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        stored = batch.column(column).cast(pa.binary())
+        ends = np.cumsum(pc.fill_null(pc.binary_length(stored), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = 0
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            stop = int(np.searchsorted(ends, before + max_bytes, "right"))
+            stop = min(max(stop, start + 1), start + max_rows)
+            # Only the slice is copied into Python objects.
+            yield batch.slice(start, stop - start), [t or b"" for t in stored.slice(start, stop - start).to_pylist()]
+            start = stop
 
 
 @lru_cache(maxsize=8)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.chat_format import canonical_turns, format_turns, learned_text, read_turns
+from tablewright.llm.fill_middle import fill_in_middle
+from tablewright.llm.importance_sampling import sample_by_importance
 from tablewright.llm.near_duplicates import near_duplicate_groups, simhash_fingerprints
 from tablewright.llm.language_model import score_texts
 from tablewright.llm.nearest_neighbours import nearest_neighbours
@@ -120,3 +122,19 @@ def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.encode(F.coalesce("text", F.lit("")), "UTF-8"), 256).alias("text_sha256"),
         F.sha2(F.encode("decoded_text", "UTF-8"), 256).alias("decoded_sha256"),
     )
+
+
+def middle_filling(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document is cut for fill-in-the-middle training, and digests of the result and of the text rebuilt from it."""
+    filled = fill_in_middle(_table(spark, sf_dir, "documents").select("doc_id", "text"), with_restored=True)
+    return filled.select(
+        "doc_id", "n", F.col("fim_form").alias("form"), "prefix_chars", "middle_chars",
+        F.sha2(F.encode("fim_text", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode("restored_text", "UTF-8"), 256).alias("restored_sha256"),
+    )
+
+
+def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents drawn by their likeness to the benchmark texts; undrawn ones have no rank."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return sample_by_importance(docs, _table(spark, sf_dir, "benchmark")).drop("text")

@@ -22,6 +22,7 @@ from tablewright.llm.quality_classifier import fit_quality_model, score_quality
 from tablewright.llm.quality_rules import judge_quality, text_measures
 from tablewright.llm.repeated_passages import remove_repeated_passages
 from tablewright.llm.sharding import assign_shards
+from tablewright.llm.toxicity import fit_toxicity_model, score_toxicity
 from tablewright.plans.graph import ensure_checkpoint_dir
 
 
@@ -138,3 +139,13 @@ def importance_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quarter of the documents drawn by their likeness to the benchmark texts; undrawn ones have no rank."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return sample_by_importance(docs, _table(spark, sf_dir, "benchmark")).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from four fifths of the labelled ones."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    remainder = F.crc32(F.encode(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "UTF-8")) % 5
+    model = fit_toxicity_model(docs, _table(spark, sf_dir, "labels").where(remainder != 0))
+    return score_toxicity(docs, model).select(
+        "doc_id", (remainder == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )

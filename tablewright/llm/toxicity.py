@@ -176,12 +176,11 @@ def _marking_words(docs: DataFrame, known: DataFrame, id_column: str) -> list[by
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, texts in text_blocks(batches, "text", BLOCK_BYTES):
-            distinct = [sorted(set(_words(t)), key=crc32) for t in texts]
-            # Copies of one text mostly share the word with the smallest checksum among its rarer, longer words.
-            kinds = [min((crc32(w) for w in d if len(w) > 7), default=0) for d in distinct]
-            yield pa.RecordBatch.from_arrays(
-                [block.column("label"), pa.array(kinds, pa.int64()), pa.array(distinct, pa.list_(pa.binary()))], ["label", "kind", "words"]
-            )
+            words = [_words(t) for t in texts]
+            # Copies and near copies mostly share the three neighbouring words with the smallest checksum.
+            kinds = [min(crc32(b" ".join(w[i : i + 3])) for i in range(max(1, len(w) - 2))) for w in words]
+            columns = [block.column("label"), pa.array(kinds, pa.int64()), pa.array([list(set(w)) for w in words], pa.list_(pa.binary()))]
+            yield pa.RecordBatch.from_arrays(columns, ["label", "kind", "words"])
 
     texts = _sampled(docs, samples[0].unionByName(samples[1]), id_column).select("label", "text")
     words = texts.mapInArrow(listed, "label int, kind long, words array<binary>").dropDuplicates(["label", "kind"]).persist()

@@ -69,11 +69,7 @@ def create_database(
     if description is not None:
         spark.sql(f"COMMENT ON DATABASE {quote(database)} IS {sql_string(description)}")
         # A Hive metastore ignores COMMENT ON DATABASE; a property is kept by every catalog.
-        # It is hex-encoded because DESCRIBE lists properties as unquoted (key,value) pairs.
-        encoded = description.encode("utf-8").hex()
-        spark.sql(
-            f"ALTER DATABASE {quote(database)} SET DBPROPERTIES ({sql_string(DESCRIPTION_PROPERTY)} = '{encoded}')"
-        )
+        set_database_property(spark, database, DESCRIPTION_PROPERTY, description)
 
 
 @dataclass(frozen=True)
@@ -83,19 +79,26 @@ class DatabaseInfo:
     location: str
 
 
-def _stored_description(spark: SparkSession, database: str) -> str | None:
+def database_property(spark: SparkSession, database: str, key: str) -> str | None:
+    """A property set through :func:`set_database_property`, or None."""
     rows = spark.sql(f"DESCRIBE DATABASE EXTENDED {quote(database)}").collect()
     properties = next((r[1] for r in rows if r[0] == "Properties"), "") or ""
-    found = re.search(re.escape(DESCRIPTION_PROPERTY) + r",([0-9a-f]*)\)", properties)
+    found = re.search(re.escape(key) + r",([0-9a-f]*)\)", properties)
     return bytes.fromhex(found.group(1)).decode("utf-8") if found else None
 
 
+def set_database_property(spark: SparkSession, database: str, key: str, value: str) -> None:
+    """Keep a text with the database, hex-encoded because DESCRIBE lists properties as unquoted (key,value) pairs."""
+    encoded = value.encode("utf-8").hex()
+    spark.sql(f"ALTER DATABASE {quote(database)} SET DBPROPERTIES ({sql_string(key)} = '{encoded}')")
+
+
 def database_info(spark: SparkSession, database: str) -> DatabaseInfo | None:
     """Name, stored description and location of a database, or None if absent."""
     if not database_exists(spark, database):
         return None
     db = spark.catalog.getDatabase(database)
-    description = _stored_description(spark, database)
+    description = database_property(spark, database, DESCRIPTION_PROPERTY)
     return DatabaseInfo(db.name, db.description if description is None else description, db.locationUri)
 
 
@@ -110,6 +113,11 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(qualified(database, table))
 
 
+def table_names(spark: SparkSession, database: str) -> list[str]:
+    """Names of the tables of a database, in order."""
+    return sorted(r["tableName"] for r in spark.sql(f"SHOW TABLES IN {quote(database)}").where("not isTemporary").collect())
+
+
 def drop_table(spark: SparkSession, database: str, table: str) -> None:
     """Drop a table with its managed data; a missing table raises."""
     spark.sql(f"DROP TABLE {qualified(database, table)}")

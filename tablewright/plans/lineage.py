@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.graph import connected_components, shortest_paths
+from tablewright.plans.graph import connected_components, ensure_checkpoint_dir, shortest_paths
+from tablewright.plans.save_log import validate_requests
 from tablewright.sources.warehouse_log import load_warehouse_log
 
 # Tables followed by the registered upstream and downstream queries.
@@ -169,3 +170,36 @@ def self_overwrite_runs(spark: SparkSession, folder: str) -> DataFrame:
     edges = lineage_edges(load_warehouse_log(spark, folder).job_runs)
     same = edges.where((F.col("src_db") == F.col("dst_db")) & (F.col("src_table") == F.col("dst_table")))
     return same.select("run_id", F.col("src_db").alias("db_name"), F.col("src_table").alias("table_name")).distinct()
+
+
+def tables_to_rebuild(edges: DataFrame, saves: DataFrame) -> DataFrame:
+    """Tables that an input was saved after, and all tables fed by them: ``node``, ``last_save_ts``, ``distance``.
+
+    ``edges`` has ``src`` and ``dst``; ``saves`` has every ``node`` that counts with its ``last_save_ts``, null if it was
+    never saved. Distance 0 is a table with a later saved direct input; others have the fewest edges from
+    any such table. The search starts from all of them at once and keeps one row per table.
+    """
+    fresh = saves.select(F.col("node").alias("src"), F.col("last_save_ts").alias("src_ts"))
+    fed = saves.select(F.col("node").alias("dst"), F.col("last_save_ts").alias("dst_ts"))
+    known = edges.where(F.col("src") != F.col("dst")).join(fresh, "src").join(fed, "dst").checkpoint()
+    later = F.col("src_ts").isNotNull() & (F.col("dst_ts").isNull() | (F.col("src_ts") > F.col("dst_ts")))
+    outdated = known.where(later).select(F.col("dst").alias("node")).distinct()
+    downstream = shortest_paths(known, outdated.select(F.lit(0).alias("start"), "node")).select("node", "distance")
+    nearest = outdated.withColumn("distance", F.lit(0)).unionByName(downstream).groupBy("node").agg(F.min("distance").alias("distance"))
+    return saves.join(nearest, "node").select("node", "last_save_ts", "distance")
+
+
+def outdated_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog tables that must be rebuilt because a table they are built from was saved after them."""
+    log = load_warehouse_log(spark, folder)
+    ensure_checkpoint_dir(spark)
+    checked = validate_requests(log.save_requests, log.table_defs, log.warehouse_dbs)
+    last = checked.where("accepted").groupBy("table_id").agg(F.max("requested_ts").alias("last_save_ts"))
+    defs = log.table_defs.select("table_id", _node("db_name", "table_name").alias("name"))
+    saves = defs.join(last, "table_id", "left").select(F.col("table_id").alias("node"), "last_save_ts").checkpoint()
+    named = node_edges(log.job_runs)
+    edges = named.join(defs.select(F.col("name").alias("src"), F.col("table_id").alias("src_id")), "src").join(
+        defs.select(F.col("name").alias("dst"), F.col("table_id").alias("dst_id")), "dst"
+    )
+    found = tables_to_rebuild(edges.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")), saves)
+    return found.withColumnRenamed("node", "table_id")

@@ -48,6 +48,12 @@ for preset in ("static", "dynamic"):
 spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
 save(rows([(1, "a")]), db, "t", partition_cols=["p"])
 out["partition_columns"] = partition_columns(spark, db, "t")
+from tablewright.operators.publishing import NewTable, migrate_table, publish_tables
+for n in (2, 3):
+    publish_tables(spark, db, {"u": NewTable(spark.range(n).selectExpr("id", "'x' AS p"), ["p"])})
+migrate_table(spark, db, "u", "id decimal(5,1), added int, p string", ["p"])
+out["published"] = [[str(r.id), r.added, r.p] for r in read_table(spark, db, "u").orderBy("id").collect()]
+drop_table(spark, db, "u")
 out["describe"] = [tuple(r) for r in describe_table(spark, db, "t").collect()]
 create_database(spark, db, description="second")
 out["description"] = database_info(spark, db).description
@@ -85,6 +91,7 @@ def test_lifecycle_under_hive():
         assert out[preset + "_append"] == [[4, "c"], [5, "c"]]
         assert out[preset + "_restored"]
     assert out["partition_columns"] == ["p"]
+    assert out["published"] == [[f"{i}.0", None, "x"] for i in range(3)]
     assert out["describe"] == [["id", "int", False], ["p", "string", True]]
     assert out["description"] == "second" and out["tables_kept"]
     assert out["refused"] and out["dropped"] and out["scratch_gone"]

@@ -404,7 +404,7 @@ def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128, part_bytes
     packs, buckets = packs.drop("contexts"), max(buckets, -(-size // part_bytes))
     asked = packs.mapInArrow(
         lambda batches: _ask(batches, buckets, common), "kind long, bucket long, pack long, size long, keys binary, counts binary"
-    )  # asked for twice below: packing the answers' keys again costs less than storing them
+    ).checkpoint()  # read twice below
     parts = asked.groupBy("kind", "bucket")
     nodes = (
         parts.applyInArrow(lambda table: _summary(table, common), "node long, zeros double, ones double, children double")

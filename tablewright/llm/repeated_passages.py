@@ -15,9 +15,9 @@ edges have equal anchors, so edges only need comparing within an anchor:
 3. The decisions join the paths' source coordinates (text and first word), and
    each document cuts the spans out of its own words.
 
-Paths and single edges compare by 64 bits of hash within their anchor's 64, not
+Paths compare by 64 bits of hash and single edges by 56, within their anchor's 64, not
 word by word: among ten million different edges of one anchor, the chance that
-any two are taken for equal is about three in a million.
+any two are taken for equal is below one in a thousand.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ from tablewright.llm.blocks import span_hashes, text_blocks, word_hashes
 
 ANCHOR_WORDS = 8
 MAX_EDGES = 32  # of a path, so that a decision per edge fits one long
+EDGE_BYTES = 7  # of each edge's hash travel
 BLOCK_BYTES = 1 << 20
 COMBINE_BYTES = 8 << 20
 
@@ -67,12 +68,21 @@ def _paths(texts: list[bytes], window: int) -> tuple[np.ndarray, ...] | None:
     return owner[starts], starts - firsts[owner[starts]], edges, anchor[heads], path, every, heads
 
 
+def _repeat_an_edge(every: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """Which paths hold an edge twice, as "la la la" does."""
+    path = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(every))))
+    found = np.zeros(len(heads), bool)
+    for distance in range(1, min(MAX_EDGES, len(every))):
+        at = np.flatnonzero(every[distance:] == every[:-distance])
+        found[path[at[path[at] == path[at + distance]]]] = True
+    return found
+
+
 def _distinct_paths(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each path once per stretch of input, with its count and edges: combined before anything is shuffled."""
 
     def combined(parts: list[tuple]) -> pa.RecordBatch:
-        anchor, path, copies, counts = (np.concatenate([p[i] for p in parts]) for i in range(4))
-        edges = np.concatenate([p[4] for p in parts])
+        anchor, path, copies, counts, loops, edges = (np.concatenate([p[i] for p in parts]) for i in range(6))
         order = np.lexsort((anchor, path))
         new = np.ones(len(order), bool)
         new[1:] = (path[order][1:] != path[order][:-1]) | (anchor[order][1:] != anchor[order][:-1])
@@ -82,22 +92,25 @@ def _distinct_paths(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[
         lengths = counts[keep]
         out = np.concatenate([[0], np.cumsum(lengths)])
         take = np.repeat(offsets[keep] - out[:-1], lengths) + np.arange(out[-1])
+        data = np.ascontiguousarray(edges[take].view(np.uint8).reshape(-1, 8)[:, :EDGE_BYTES])
+        places = pa.py_buffer((out * EDGE_BYTES).astype(np.int32))
         return pa.RecordBatch.from_arrays(
             [
                 pa.array(anchor[keep].view(np.int64)),
                 pa.array(path[keep].view(np.int64)),
                 pa.array(copies),
-                pa.ListArray.from_arrays(pa.array(out.astype(np.int32)), pa.array(edges[take])),
+                pa.array(loops[keep]),
+                pa.Array.from_buffers(pa.binary(), len(keep), [None, places, pa.py_buffer(data)]),
             ],
-            ["anchor", "path", "copies", "edges"],
+            ["anchor", "path", "copies", "loops", "edges"],
         )
 
     parts, size = [], 0
     for _, texts in text_blocks(batches, "text", BLOCK_BYTES):
         found = _paths(texts, window)
         if found:
-            _, _, counts, anchor, path, every, _ = found
-            parts.append((anchor, path, np.ones(len(path), np.int64), counts, every.view(np.int64)))
+            _, _, counts, anchor, path, every, heads = found
+            parts.append((anchor, path, np.ones(len(path), np.int64), counts, _repeat_an_edge(every, heads), every))
         size += sum(map(len, texts))
         if parts and size >= COMBINE_BYTES:
             yield combined(parts)
@@ -171,21 +184,25 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = docs.select("text", *(c.alias(n) for n, c in key.items()))
 
     paths = docs.select("text").mapInArrow(
-        lambda batches: _distinct_paths(batches, window), "anchor long, path long, copies long, edges array<long>"
+        lambda batches: _distinct_paths(batches, window), "anchor long, path long, copies long, loops boolean, edges binary"
     )
     # Everything up to `decided` is clustered by anchor: one shuffle serves all steps.
     compact = (
         paths.repartition("anchor")
         .groupBy("anchor", "path")
-        .agg(F.sum("copies").alias("copies"), F.first("edges").alias("edges"))
+        .agg(F.sum("copies").alias("copies"), F.first("loops").alias("loops"), F.first("edges").alias("edges"))
         .withColumn("branches", F.count("*").over(Window.partitionBy("anchor")))
         # A lone path can still repeat an edge within itself ("la la la ...").
-        .where("branches > 1 or copies > 1 or size(array_distinct(edges)) < size(edges)")
+        .where("branches > 1 or copies > 1 or loops")
         .withColumn("whole", F.expr("branches = 1 and copies > 1"))
     )
-    edges = compact.select(
-        "anchor", "path", "copies", "whole", F.size("edges").alias("length"),
-        F.posexplode(F.when(F.col("whole"), F.array(F.lit(0))).otherwise(F.col("edges"))).alias("position", "edge"),
+    length = F.expr(f"octet_length(edges) div {EDGE_BYTES}").cast("int")
+    positions = F.sequence(F.lit(0), F.when(F.col("whole"), 0).otherwise(F.col("length") - 1))
+    edges = (
+        compact.withColumn("length", length)
+        .select("anchor", "path", "copies", "whole", "length", "edges", F.explode(positions).alias("position"))
+        .withColumn("edge", F.expr(f"substring(edges, {EDGE_BYTES} * position + 1, {EDGE_BYTES})"))
+        .drop("edges")
     )
     decided = (
         edges.withColumn("seen", F.sum("copies").over(Window.partitionBy("anchor", "edge")))

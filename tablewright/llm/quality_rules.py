@@ -24,6 +24,7 @@ COMMON_WORDS = {
 REPEAT_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+BROADCAST_LANGUAGES = 10_000  # of some 200 bytes each
 MIN_COMPARED_WORDS = 50  # shorter texts are too noisy for histograms
 MAX_CLASS_DISTANCE = 0.28
 MAX_WORD_DISTANCE = 0.29
@@ -134,7 +135,9 @@ def judge_quality(measured: DataFrame) -> DataFrame:
     sums = [F.sum(F.get(name, F.lit(i))).alias(f"{name}{i}") for name, n in bins.items() for i in range(n)]
     references = measured.where("not base_failed").groupBy("__lang").agg(*sums).select(
         "__lang", *(F.array_compact(F.array(*(f"{name}{i}" for i in range(n)))).alias(f"__{name}") for name, n in bins.items())
-    )
+    ).checkpoint()
+    if references.count() <= BROADCAST_LANGUAGES:  # then no text has to move
+        references = F.broadcast(references)
     judged = (
         measured.join(references, "__lang", "left")
         .withColumn("class_distance", jensen_shannon("char_classes", "__char_classes"))

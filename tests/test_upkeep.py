@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tablewright import create_located_database, database_exists, database_info, partition_columns, read_table, save, table_exists
@@ -16,6 +17,7 @@ from tablewright.operators.clustering import save_clustered
 from tablewright.operators.compaction import dedupe_table, table_files
 from tablewright.operators.erasing import erase_keys
 from tablewright.operators.merging import add_new_rows, merge_key_sketches, merge_latest, refresh_days
+from tablewright.operators.partitions import in_partitions
 from tablewright.operators.publishing import NewTable, migrate_table, publish_tables
 from tablewright.plans import lineage, upkeep
 
@@ -212,6 +214,13 @@ def test_erased_keys_are_gone_and_other_partitions_keep_their_files(spark, parts
     assert table_files(spark, db, "t").collect() == listed
 
 
+def test_thousands_of_partitions_can_be_chosen_at_once(spark):
+    chosen = [Row(p=i, q=None if i % 2 else "x") for i in range(3000)]
+    rows = spark.createDataFrame([(5, None), (5, "x"), (6, "x"), (9000, "x")], "p int, q string")
+    assert sorted(r.p for r in rows.where(in_partitions(["p", "q"], chosen)).collect()) == [5, 6]
+    assert rows.where(in_partitions(["p"], [])).isEmpty()
+
+
 @pytest.mark.parametrize("dataset", ["odd", "sf0.01"])
 def test_erasure_from_the_replayed_warehouse(spark, dataset):
     log = bf.read_log(data_dir(dataset))

@@ -19,6 +19,7 @@ smoothing is computed in the same passes as a baseline.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -395,7 +396,7 @@ def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128, part_bytes
     divided into ``buckets``, or more if a bucket would get the strings of more
     than ``part_bytes`` of text, which must fit a task.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    folder = ensure_checkpoint_dir(docs.sparkSession)
     others = [F.col(c) for c in docs.columns if c != "text"] or [F.lit(0).alias("none")]
     rows = docs.select(F.struct(*others).alias("row"), F.coalesce(F.expr(learn_from), F.lit(False)).alias("learn"), F.col("text").cast("string").alias("text"))
     step = max(1, part_bytes // SAMPLES)
@@ -404,7 +405,11 @@ def score_texts(docs: DataFrame, learn_from: str, buckets: int = 128, part_bytes
     packs, buckets = packs.drop("contexts"), max(buckets, -(-size // part_bytes))
     asked = packs.mapInArrow(
         lambda batches: _ask(batches, buckets, common), "kind long, bucket long, pack long, size long, keys binary, counts binary"
-    ).checkpoint()  # read twice below
+    )
+    # Read twice below, and half as large in compressed files as in a checkpoint.
+    path = f"{folder}/strings-{uuid4().hex}"
+    asked.write.option("compression", "zstd").parquet(path)
+    asked = docs.sparkSession.read.parquet(path)
     parts = asked.groupBy("kind", "bucket")
     nodes = (
         parts.applyInArrow(lambda table: _summary(table, common), "node long, zeros double, ones double, children double")

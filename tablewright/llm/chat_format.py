@@ -26,6 +26,7 @@ LAYOUTS = {
     "conversations ARRAY<STRUCT<from: STRING, value: STRING>>": "transform(r.conversations, m -> named_struct('role', case m.from when 'human' then 'user' when 'gpt' then 'assistant' else m.from end, 'text', m.value))",
 }
 
+BLOCK_TURNS = 256
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 _HEADER = r"(?s)^### ((?:[^:\\]++|\\.)*+): "
 
@@ -72,6 +73,32 @@ def _unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def _blocks(values: Column) -> Column:
+    """The array cut into arrays of BLOCK_TURNS elements."""
+    starts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(BLOCK_TURNS)))
+    starts = starts.when(values.isNotNull(), F.array())
+    return F.transform(starts, lambda at: F.slice(values, at, F.lit(BLOCK_TURNS)))
+
+
+def _sums_before(values: Column, start: Column) -> Column:
+    """``start`` plus the sum of all elements before each one, and the total at the end."""
+    return F.aggregate(values, F.array(start), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+
+
+def _running_sums(values: Column) -> Column:
+    """The sum of all elements before each one.
+
+    Appending copies an array, so sums run over blocks first and then within
+    each block: the time stays close to proportional to the number of elements.
+    """
+    totals = F.transform(_blocks(values), lambda block: F.aggregate(block, F.lit(0), lambda a, n: a + n))
+    parts = F.zip_with(
+        _blocks(values), F.slice(_sums_before(totals, F.lit(0)), F.lit(1), F.size(totals)),
+        lambda block, start: F.slice(_sums_before(block, start), F.lit(1), F.size(block)),
+    )
+    return F.flatten(parts)
+
+
 def format_turns(conversations: DataFrame, turns: str = "turns") -> DataFrame:
     """Adds ``formatted`` (the training text) and ``loss_spans`` (start and length in code points of assistant texts).
 
@@ -93,9 +120,7 @@ def format_turns(conversations: DataFrame, turns: str = "turns") -> DataFrame:
     )
     # Code points before each piece's body: heads, bodies and ends of all pieces before it.
     lengths = F.transform("__pieces", lambda p: F.length(p["head"]) + F.length(p["body"]) + len(TURN_END))
-    offsets = F.aggregate(
-        lengths, F.array(F.lit(0)), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n)
-    )
+    offsets = _running_sums(lengths)
     spans = F.zip_with(
         "__pieces", F.col("__offsets"),
         lambda p, at: F.when(p["learned"], F.struct((at + F.length(p["head"])).alias("start"), F.length(p["body"]).alias("length"))),
@@ -118,7 +143,18 @@ def read_turns(formatted: str | Column) -> Column:
 
 
 def learned_text(formatted: str, spans: str) -> Column:
-    """All text under the loss mask, unescaped and joined without anything between."""
-    return F.array_join(
-        F.transform(F.col(spans), lambda s: _unescaped(F.substring(F.col(formatted), s["start"] + 1, s["length"]))), ""
-    )
+    """All text under the loss mask, unescaped and joined without anything between.
+
+    A span is found by counting characters from the start of a text, so blocks
+    of spans are cut out first and each span within its block.
+    """
+
+    def block_text(block: Column) -> Column:
+        start, last = block[0]["start"], F.element_at(block, -1)
+        whole = F.substring(F.col(formatted), start + 1, last["start"] + last["length"] - start)
+        # An array of one, so that the block's text is cut out once and not again for each span.
+        return F.transform(F.array(whole), lambda text: F.array_join(
+            F.transform(block, lambda s: _unescaped(F.substring(text, s["start"] - start + 1, s["length"]))), ""
+        ))[0]
+
+    return F.array_join(F.transform(_blocks(F.col(spans)), block_text), "")

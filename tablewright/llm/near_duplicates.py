@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.blocks import text_blocks
@@ -27,6 +27,7 @@ BITS = 64
 HASH_SEED = 42
 BLOCK_BYTES = 8 << 20
 COMPARED_AT_ONCE = 4096  # fingerprints of one side of a comparison
+SECOND_STRIDE = 11  # deals the bit positions anew for the second set of masks
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:
@@ -67,9 +68,9 @@ def simhash_fingerprints(docs: DataFrame, id_column: str = "doc_id", shingle_wor
     )
 
 
-def covering_masks(radius: int) -> list[int]:
-    """Bit masks of which at least one hides any ``radius`` chosen bit positions."""
-    vectors = [1 + position % (2 ** (radius + 1) - 1) for position in range(BITS)]
+def covering_masks(radius: int, stride: int = 1) -> list[int]:
+    """Bit masks of which at least one hides any ``radius`` chosen bit positions; another stride gives other masks."""
+    vectors = [1 + position * stride % (2 ** (radius + 1) - 1) for position in range(BITS)]
     return [
         sum(1 << position for position, vector in enumerate(vectors) if (vector & table).bit_count() % 2)
         for table in range(1, 2 ** (radius + 1))
@@ -96,25 +97,53 @@ def _spanning_links(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(e) for e in ends], ["src", "dst"])
 
 
+def _masked(masks: list[int]) -> Column:
+    """One struct per mask: its number and the fingerprint's bits that it keeps."""
+    value = F.col("fingerprint")
+    return F.array(*(
+        F.struct(F.lit(number).alias("number"), value.bitwiseAND(F.lit(mask - 2**64 if mask >> 63 else mask)).alias("bits"))
+        for number, mask in enumerate(masks)
+    ))
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """The members that share their table and key with others, with the ``size`` of that group.
+
+    Sizes come from an aggregation and are joined back, so a large group can be
+    spread over many tasks.
+    """
+    sizes = members.groupBy("table", "key").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(sizes, ["table", "key"])
+
+
 def near_duplicate_links(fingerprints: DataFrame, radius: int = 4) -> DataFrame:
     """Links ``src``, ``dst`` between distinct fingerprints that connect all pairs within ``radius`` bits.
 
     ``fingerprints`` has one row per distinct ``fingerprint``. A group that a
-    mask leaves large is compared in pieces of bounded size, every piece with
-    every other, so no task holds a whole group and no pair is missed; each
-    piece gives only as many links as it takes to connect its members.
+    mask leaves very large is divided by a second set of masks, which again
+    hides the differing bits of every near pair in some table. What is still
+    large is compared in pieces of bounded size, every piece with every other,
+    so no task holds a whole group and no pair is missed; each piece gives only
+    as many links as it takes to connect its members.
     """
-    value = F.col("fingerprint")
-    tables = [
-        F.struct(F.lit(table).alias("table"), value.bitwiseAND(F.lit(mask - 2**64 if mask >> 63 else mask)).alias("key"))
-        for table, mask in enumerate(covering_masks(radius))
-    ]
-    group = Window.partitionBy("table", "key")
+    masks = covering_masks(radius)
+    first = _sized(
+        fingerprints.select("fingerprint", F.explode(_masked(masks)).alias("in"))
+        .select("fingerprint", F.col("in.number").alias("table"), F.col("in.bits").alias("key"))
+    )
+    # A second set pays where a group would otherwise be copied more often than there are masks.
+    crowded = F.col("size") > COMPARED_AT_ONCE * len(masks)
+    second = _sized(
+        first.where(crowded)
+        .select("fingerprint", "table", "key", F.explode(_masked(covering_masks(radius, SECOND_STRIDE))).alias("in"))
+        .select(
+            "fingerprint",
+            (F.col("table") * len(masks) + F.col("in.number") + len(masks)).alias("table"),
+            F.col("key").bitwiseOR(F.col("in.bits")).alias("key"),
+        )
+    )
     members = (
-        fingerprints.select("fingerprint", F.explode(F.array(*tables)).alias("in"))
-        .select("fingerprint", "in.*")
-        .withColumn("size", F.count("*").over(group))
-        .where("size > 1")
+        first.where(~crowded).unionByName(second)
         .withColumn("pieces", F.ceil(F.col("size") / COMPARED_AT_ONCE).cast("int"))
         .withColumn("piece", F.pmod(F.xxhash64("fingerprint"), F.col("pieces")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
@@ -130,7 +159,7 @@ def near_duplicate_groups(fingerprints: DataFrame, radius: int = 4) -> DataFrame
     """Adds ``component_id`` to rows with ``id`` and ``fingerprint``: the smallest id linked to the row, directly or not.
 
     Rows with one fingerprint are linked, whatever their number. A null id is
-    never smallest unless all ids of its group are null.
+    never smallest unless all ids of its group are null. Ids must be numbers.
     """
     ensure_checkpoint_dir(fingerprints.sparkSession)
     distinct = fingerprints.groupBy("fingerprint").agg(F.min("id").alias("smallest")).checkpoint()

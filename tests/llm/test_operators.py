@@ -100,10 +100,13 @@ def test_covering_masks_leave_no_pair_out():
         assert any(flipped & mask == 0 for mask in masks)
 
 
-def test_near_duplicate_groups_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr("tablewright.llm.near_duplicates.COMPARED_AT_ONCE", 8)  # groups come in several pieces
+@pytest.mark.parametrize("at_once", [8, 1])  # groups come in several pieces, or are divided by more masks
+def test_near_duplicate_groups_match_all_pairs(spark, monkeypatch, at_once):
+    monkeypatch.setattr("tablewright.llm.near_duplicates.COMPARED_AT_ONCE", at_once)
     rng = random.Random(5)
     values = [rng.getrandbits(64) for _ in range(40)]
+    hidden = [b for b in range(64) if not covering_masks(4)[0] >> b & 1]  # one mask puts these into one group
+    values += [values[0] ^ sum(1 << b for b in rng.sample(hidden, 5)) for _ in range(120)]
     for _ in range(160):
         values.append(rng.choice(values) ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))))
     group = list(range(len(values)))
@@ -196,6 +199,20 @@ def test_chat_layouts_give_the_same_turns_and_read_back_exactly(spark):
             assert row.back is None
 
 
+def test_long_conversations_keep_every_turn_and_span(spark):
+    # Made-up turns, more than one block of them, with characters of several bytes.
+    turns = [("assistant" if i % 3 else "user", f"é#{i}" * (i % 4)) for i in range(20_000)]
+    chats = [(n, [{"role": r, "text": t} for r, t in turns[:n]]) for n in (0, 1, 256, 257, 20_000)] + [(-1, None)]
+    formatted = format_turns(spark.createDataFrame(chats, "id int, turns array<struct<role: string, text: string>>"))
+    for row in formatted.select("id", "formatted", "loss_spans", learned_text("formatted", "loss_spans").alias("learned")).collect():
+        if row.id < 0:
+            assert (row.formatted, row.loss_spans, row.learned) == (None, None, None)
+            continue
+        learned = [t for r, t in turns[: row.id] if r == "assistant"]
+        assert row.learned == "".join(learned)
+        assert [row.formatted[s.start : s.start + s.length] for s in row.loss_spans] == [t.replace("#", "\\#") for t in learned]
+
+
 def test_piece_encoding_reads_back_and_finds_the_best_path(docs):
     back = decode_pieces(encode_pieces(docs)).select("text", "decoded_text").collect()
     assert all((r.text or "") == r.decoded_text for r in back)

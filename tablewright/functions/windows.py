@@ -66,3 +66,20 @@ def running_sum(
     return joined.withColumn(out, F.col("_before") + F.col("_in_bucket")).drop(
         "_bucket", "_in_bucket", "_before"
     )
+
+
+def differs_from_previous(df: DataFrame, keys: Sequence[str], order: str, value: str, bucket: Column, out: str) -> DataFrame:
+    """Add ``out``: whether ``value`` differs from that of the row before it with the same keys; true for the first row.
+
+    ``order`` values must be distinct within a key and ``bucket`` must not
+    decrease as ``order`` grows. A null equals a null.
+    """
+    keys = list(keys)
+    df = df.withColumn("_bucket", bucket).withColumn("_value", F.struct(F.col(value).alias("v")))
+    df = df.withColumn("_previous", F.lag("_value").over(Window.partitionBy(*keys, "_bucket").orderBy(order)))
+    buckets = df.groupBy(*keys, "_bucket").agg(F.max_by("_value", order).alias("_last"))
+    before = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_bucket"))
+    joined = df.join(buckets.select(*keys, "_bucket", before.alias("_before")), [*keys, "_bucket"], "left")
+    previous = F.coalesce("_previous", "_before")
+    changed = previous.isNull() | ~previous["v"].eqNullSafe(F.col(value))
+    return joined.withColumn(out, changed).drop("_bucket", "_value", "_previous", "_before")

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.windows import differs_from_previous, hour_bucket, next_marked, running_sum
 from tablewright.operators.catalog import partition_columns, table_exists
 from tablewright.operators.names import qualified
 from tablewright.operators.writer import save
@@ -58,6 +59,46 @@ def merge_latest(rows: DataFrame, database: str, table: str, keys: Sequence[str]
     return len(touched)
 
 
+def value_periods(rows: DataFrame, key: str, value: str, at: str) -> DataFrame:
+    """From when to when each key had each value: the longest runs of rows, in the order of ``at``, that agree in it.
+
+    Returns ``key``, ``value``, ``valid_from``, ``valid_to`` (null for a key's last period) and ``n_rows``. Instants
+    are distinct within a key, and keys are never null. Rows of one key are spread over many tasks.
+    """
+    marked = differs_from_previous(rows.select(key, value, at), [key], at, value, hour_bucket(F.col(at)), "__starts")
+    marked = marked.withColumn("__starts", F.col("__starts").cast("long"))
+    runs = running_sum(marked, [key], [at], "__starts", hour_bucket(F.col(at)), "__run")
+    periods = runs.groupBy(key, "__run").agg(F.first(value).alias(value), F.min(at).alias("valid_from"), F.count(F.lit(1)).alias("n_rows"))
+    ended = next_marked(periods, [key], "valid_from", F.lit(True), hour_bucket(F.col("valid_from")), "valid_to")
+    return ended.select(key, value, "valid_from", "valid_to", "n_rows")
+
+
+def merge_periods(
+    rows: DataFrame, database: str, table: str, key: str, value: str, at: str, order: Sequence[str], buckets: int = 64
+) -> int:
+    """Keep the :func:`value_periods` of every key in a table as rows arrive, late ones too; returns how many buckets were written.
+
+    Of rows equal in ``key`` and ``at`` the greatest in ``order`` counts. The rows that count are kept in
+    ``<table>_rows``, because a late row can split or join periods. Only the delivered keys are worked out again, and only
+    the buckets of the history that hold them are rewritten. If the call stops midway, delivering the rows again completes it.
+    """
+    spark = rows.sparkSession
+    merge_latest(rows.select(key, at, value, *order), database, f"{table}_rows", keys=[key, at], order=order, buckets=buckets)
+    created = table_exists(spark, database, table)
+    bucket = partition_columns(spark, database, table)[0] if created else f"bucket_of_{buckets}"
+    number = F.pmod(F.xxhash64(key), F.lit(int(_BUCKET_COLUMN.fullmatch(bucket).group(1)))).cast("int").alias(bucket)
+    keys = rows.select(key).distinct().checkpoint()
+    counted = spark.table(qualified(database, f"{table}_rows")).join(keys, key, "left_semi")
+    periods = value_periods(counted, key, value, at).select("*", number)
+    if not created:
+        save(periods, database, table, partition_cols=[bucket], rebalance=True)
+        return int(_BUCKET_COLUMN.fullmatch(bucket).group(1))
+    touched = [r[0] for r in keys.select(number).distinct().collect()]  # one number per bucket at most
+    others = spark.table(qualified(database, table)).where(F.col(bucket).isin(touched)).join(keys, key, "left_anti")
+    save(others.unionByName(periods), database, table, mode="overwrite_partitions", rebalance=True)
+    return len(touched)
+
+
 def _on_days(rows: DataFrame, day: str, days: Sequence[object]) -> DataFrame:
     """Rows of the given days, as literals so that a scan reads no other partition."""
     known = [d for d in days if d is not None]

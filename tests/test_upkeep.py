@@ -16,7 +16,7 @@ from tablewright.operators.catalog import table_names
 from tablewright.operators.clustering import save_clustered
 from tablewright.operators.compaction import dedupe_table, table_files
 from tablewright.operators.erasing import erase_keys
-from tablewright.operators.merging import add_new_rows, merge_key_sketches, merge_latest, refresh_days
+from tablewright.operators.merging import add_new_rows, merge_key_sketches, merge_latest, merge_periods, refresh_days
 from tablewright.operators.partitions import in_partitions
 from tablewright.operators.publishing import NewTable, migrate_table, publish_tables
 from tablewright.plans import lineage, upkeep
@@ -62,6 +62,30 @@ def test_merge_leaves_other_buckets_alone(spark):
     assert sum(after[b] != before[b] for b in before) == 1
 
 
+def test_periods_are_the_same_whatever_the_deliveries(spark):
+    rng = random.Random(8)
+    start = dt.datetime(2026, 1, 1)
+    rows = [(rng.choice(["a", "A", "a ", ""]), start + dt.timedelta(minutes=20 * rng.randint(0, 40)), i, rng.choice([None, "", "x"])) for i in range(150)]
+    latest = {(k, at): v for k, at, _, v in rows}  # later rows have greater ids
+    want = []
+    for key in {k for k, _ in latest}:
+        periods = []
+        for at in sorted(at for k, at in latest if k == key):
+            value = latest[key, at]
+            if periods and periods[-1][0] == value:
+                periods[-1][2] += 1
+            else:
+                periods.append([value, at, 1])
+        ends = [p[1] for p in periods[1:]] + [None]
+        want += [(key, v, at, end, n) for (v, at, n), end in zip(periods, ends, strict=True)]
+    for _ in range(2):
+        rng.shuffle(rows)
+        db = create_located_database(spark, "periods")
+        for part in (rows[:70], rows[70:75], rows[75:], rows[30:60]):
+            merge_periods(spark.createDataFrame(part, "k string, ts timestamp, id int, v string"), db, "t", "k", "v", "ts", ["id"], buckets=3)
+        assert rows_of(spark, db, "t", "k", "v", "valid_from", "valid_to", "n_rows") == Counter(want)
+
+
 def test_totals_follow_late_rows_and_repeats_rewrite_nothing(spark):
     def summarise(rows):
         return rows.groupBy("day").agg(F.count("*").alias("n_rows"), F.sum("v").alias("v"))

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.columns import is_identifier, utc_date
 from tablewright.functions.schema_json import schema_diff_col, schema_fields_col, signatures
 from tablewright.operators.writer import WRITE_MODES
+from tablewright.plans.graph import ensure_checkpoint_dir
 from tablewright.sources.warehouse_log import LANDED_COLUMNS, load_warehouse_log
 
 REASONS = (
@@ -320,19 +321,22 @@ def delivery_groups(save_requests: DataFrame, landed_rows: DataFrame) -> DataFra
     must occur equally often in every member. Members of a group that fails
     (a fingerprint collision) are regrouped by sums of their rows' SHA-256
     digests. ``group`` is a SHA-256 of the grouping key, so that the rows
-    joined with it stay short.
+    joined with it stay short; the settings, with their long schema texts, are
+    hashed where they are read.
     """
     prints = _row_hashes(landed_rows).groupBy("request_id").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("_h1").alias("_s1"), F.sum("_h2").alias("_s2")
     )
-    requests = distinct_requests(save_requests).select(
+    requests = distinct_requests(save_requests.select(
         "request_id",
         F.struct(F.col("requested_ts").alias("ts"), F.col("request_id").alias("id")).alias("log_order"),
-        F.struct(*DELIVERY_SETTINGS).alias("_settings"),
-    )
-    members = requests.join(prints, "request_id").select(
-        "request_id", "log_order", F.sha2(F.to_json(F.struct("_settings", "_n", "_s1", "_s2")), 256).alias("group")
-    )
+        F.sha2(F.to_json(F.struct(*DELIVERY_SETTINGS)), 256).alias("_settings"),
+    ))
+    # Both sides have a row per request. The planner would judge them by their compressed files and broadcast them.
+    ensure_checkpoint_dir(save_requests.sparkSession)
+    members = requests.hint("merge").join(prints, "request_id").select(
+        "request_id", "log_order", F.sha2(F.concat_ws(" ", "_settings", "_n", "_s1", "_s2"), 256).alias("group")
+    ).checkpoint()
     sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") > 1)
     shared = members.join(sizes, "group")
 

@@ -361,6 +361,25 @@ def test_colliding_deliveries_that_differ_by_a_microsecond_stay_apart(spark, mon
     assert group[1] == group[3] != group[2]
 
 
+def test_requests_with_long_schema_texts_are_not_broadcast(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    # Made-up requests: their texts take 40 MB in memory and next to nothing in the file.
+    settings = [F.lit("sales").alias("db_name"), F.repeat(F.lit("long text "), 2000).alias("incoming_schema_json")]
+    requests = spark.range(2000).select(F.col("id").alias("request_id"), F.timestamp_seconds("id").alias("requested_ts"), *settings)
+    requests = spark.createDataFrame([], SAVE_REQUESTS_SCHEMA).unionByName(requests, allowMissingColumns=True)
+    landed = spark.range(2000).select(F.col("id").alias("request_id"), (F.col("id") % 1000).cast("int").alias("row_seq"))
+    landed = spark.createDataFrame([], LANDED_ROWS_SCHEMA).unionByName(landed, allowMissingColumns=True)
+    requests.write.parquet(f"{tmp_path}/requests")
+    landed.write.parquet(f"{tmp_path}/landed")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "20m")
+    try:
+        groups = save_log.delivery_groups(spark.read.parquet(f"{tmp_path}/requests"), spark.read.parquet(f"{tmp_path}/landed"))
+        assert groups.select("group").distinct().count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_point_in_time_reads_in_several_passes(spark, monkeypatch):
     one_pass = spark_rows(replay.point_in_time_reads(spark, data_dir("odd")))
     monkeypatch.setattr(replay, "PREDICATES_PER_PASS", 2)

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict, deque
 import pytest
 
 from tablewright.plans import estimates, lineage
+from tablewright.plans.graph import shortest_paths
 
 from . import bruteforce as bf
 from .compare import diff_text, spark_rows
@@ -65,6 +66,17 @@ def test_lineage_levels(spark, dataset):
     assert got == want, diff_text(got, want)
 
 
+def test_searching_a_graph_sends_none_of_it_to_the_driver(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(4)] + [(3, 1)], "src int, dst int")
+    starts = spark.createDataFrame([(0, 1)], "start int, node int")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # any broadcast fails
+    try:
+        found = {(r.node, r.distance) for r in shortest_paths(edges, starts).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {(2, 1), (3, 2), (4, 3), (1, 3)}
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("upstream", [True, False])
 def test_related_tables(spark, dataset, upstream):

@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict, deque
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablewright.plans import estimates, lineage
 from tablewright.plans.graph import shortest_paths
@@ -77,6 +78,20 @@ def test_searching_a_graph_sends_none_of_it_to_the_driver(spark):
     assert found == {(2, 1), (3, 2), (4, 3), (1, 3)}
 
 
+def test_upstream_tables_are_found_without_a_broadcast(spark):
+    table = "array<struct<db_name:string,table_name:string>>"
+    steps = [(i, [("d", f"t{i}")], [("d", f"t{i + 1}")]) for i in range(3)]  # made-up runs in a chain
+    runs = spark.createDataFrame(steps, f"run_id int, inputs {table}, outputs {table}")
+    chosen = spark.createDataFrame([("d", "t3")], "db_name string, table_name string")
+    node = F.struct("db_name", "table_name")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # any broadcast fails
+    try:
+        found = lineage.related_tables(runs, chosen.select(node.alias("start"), node.alias("node")), upstream=True)
+        assert {(r.node.table_name, r.distance) for r in found.collect()} == {("t2", 1), ("t1", 2), ("t0", 3)}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 @pytest.mark.parametrize("dataset", DATASETS)
 @pytest.mark.parametrize("upstream", [True, False])
 def test_related_tables(spark, dataset, upstream):

@@ -11,7 +11,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tablewright import create_located_database, database_exists, database_info, partition_columns, read_table, save, table_exists
-from tablewright.operators import moving, publishing
+from tablewright.operators import erasing, moving, partitions, publishing
 from tablewright.operators.catalog import table_names
 from tablewright.operators.clustering import save_clustered
 from tablewright.operators.compaction import dedupe_table, table_files
@@ -238,6 +238,27 @@ def test_erased_keys_are_gone_and_other_partitions_keep_their_files(spark, parts
     assert table_files(spark, db, "t").collect() == listed
 
 
+def test_an_erasure_rewrites_all_partitions_in_one_job(spark, monkeypatch):
+    db = create_located_database(spark, "erasure")
+    rows = [(k, p) for p in range(5) for k in ("x", "y")]
+    save(spark.createDataFrame(rows, "k string, p int"), db, "t", partition_cols=["p"])
+    saves = []
+    monkeypatch.setattr(erasing, "PARTITIONS_PER_PASS", 1)
+    monkeypatch.setattr(erasing, "save", lambda *args, **settings: saves.append(save(*args, **settings)))
+    assert erase_keys(spark, db, "t", "k", spark.createDataFrame([("x",)], "key string")) == 5
+    assert len(saves) == 1 and rows_of(spark, db, "t", "k", "p") == Counter(r for r in rows if r[0] == "y")
+
+
+def test_partitions_are_shared_out_and_large_ones_split(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_FILE", 100)
+    rows = spark.range(1040).selectExpr("id", "if(id < 1000, null, id) AS p")
+    tasks = {}
+    for r in partitions.spread_partitions(rows, ["p"]).withColumn("task", F.spark_partition_id()).collect():
+        tasks.setdefault(r.p, []).append(r.task)
+    assert sum(map(len, tasks.values())) == 1040 and len(set(tasks[None])) > 1
+    assert len({tasks[p][0] for p in tasks if p is not None}) > 1
+
+
 def test_thousands_of_partitions_can_be_chosen_at_once(spark):
     chosen = [Row(p=i, q=None if i % 2 else "x") for i in range(3000)]
     rows = spark.createDataFrame([(5, None), (5, "x"), (6, "x"), (9000, "x")], "p int, q string")

@@ -10,7 +10,7 @@ a stopped query restarts where it left off:
   decisions go into the partition of its batch id (replaced if the batch is
   replayed), counts are recounted from the stored decisions, and the table
   replay removes a batch's own earlier output before applying it and replaces
-  only the partitions of the tables it touches.
+  only the partitions that hold tables it touches.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablewright.operators.catalog import create_located_database, database_info, table_exists
 from tablewright.operators.names import qualified
 from tablewright.operators.writer import save
+from tablewright.plans.contents import GROUP, replace_tables, table_group
 from tablewright.plans.replay import (
     REPLAY_COLUMNS,
     STATE_COLUMNS,
@@ -155,8 +156,8 @@ def _replay_batch(spark: SparkSession, folder: str, database: str):
         )
         new = materialised(accepted_requests(fresh))
         if not table_exists(spark, database, "current_rows"):
-            save(final_rows(new, log.landed_rows).select(*STATE_COLUMNS), database, "current_rows",
-                 partition_cols=["table_id"])
+            rows = final_rows(new, log.landed_rows).select(*STATE_COLUMNS, table_group().alias(GROUP))
+            save(rows, database, "current_rows", partition_cols=[GROUP], rebalance=True)
             return
         everything = accepted_requests(checked.dropDuplicates(["request_id"]))
         current = materialised(
@@ -165,12 +166,8 @@ def _replay_batch(spark: SparkSession, folder: str, database: str):
                 log.landed_rows, log.table_defs,
             )
         )
-        # A table this batch emptied has no rows to replace its partition with: drop the partition.
-        touched = new.select("table_id").distinct()
-        emptied = touched.join(current.select("table_id").distinct(), "table_id", "left_anti")
-        for row in emptied.toLocalIterator():
-            spark.sql(f"ALTER TABLE {current_table} DROP IF EXISTS PARTITION (table_id = {int(row.table_id)})")
-        save(current, database, "current_rows", mode="overwrite_partitions")
+        touched = new.select("table_id").distinct().withColumn(GROUP, table_group())
+        replace_tables(current, touched, database, "current_rows")
 
     return apply
 
@@ -178,7 +175,7 @@ def _replay_batch(spark: SparkSession, folder: str, database: str):
 def replay_request_stream(
     spark: SparkSession, folder: str, database: str, checkpoint: str, max_files_per_trigger: int = 64
 ) -> None:
-    """Apply every save request arriving on the stream to ``current_rows`` (one partition per table)."""
+    """Apply every save request arriving on the stream to ``current_rows``, where groups of tables share a partition."""
     requests = read_log_stream(
         spark, folder, "save_requests", SAVE_REQUESTS_SCHEMA, max_files_per_trigger=max_files_per_trigger
     )

@@ -117,3 +117,16 @@ def test_stream_replay_with_requests_arriving_late(spark):
     db = create_located_database(spark, "stream_late")
     replay_request_stream(spark, folder, db, os.path.join(folder, "_checkpoint"), max_files_per_trigger=1)
     assert _current(spark, db) == _expected_final_rows()
+
+
+def test_stream_replay_keeps_all_tables_in_a_fixed_number_of_partitions(spark, monkeypatch):
+    from tablewright.plans import contents
+    from tablewright.streaming.jobs import replay_request_stream
+
+    monkeypatch.setattr(contents, "TABLE_GROUPS", 3)
+    folder, _ = _split_log(spark, lambda months: months)
+    db = create_located_database(spark, "stream_groups")
+    replay_request_stream(spark, folder, db, os.path.join(folder, "_checkpoint"), max_files_per_trigger=2)
+    assert _current(spark, db) == _expected_final_rows()
+    assert read_table(spark, db, "current_rows").select("table_id").distinct().count() > 3
+    assert spark.sql(f"SHOW PARTITIONS {db}.current_rows").count() <= 3

@@ -1,25 +1,23 @@
 """Work on the contents of all catalog tables at once: profiles, withdrawn saves and copies kept in step.
 
 The contents come from replaying the save log. Where they are stored, all
-catalog tables share one stored table with the catalog table's id as partition
-column, so thousands of small tables need only a few jobs, and a change to one
-leaves the files of all others in place.
+catalog tables share one stored table and its partitions (see
+:mod:`tablewright.plans.contents`), so that jobs and files grow with the rows
+and not with the number of tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablewright.operators.catalog import create_located_database
-from tablewright.operators.compaction import PARTITIONS_PER_PASS
 from tablewright.operators.names import qualified
-from tablewright.operators.partitions import drop_partitions
 from tablewright.operators.writer import save
+from tablewright.plans.contents import GROUP, replace_tables, table_group
 from tablewright.plans.replay import REPLAY_COLUMNS, decisions_and_accepted, final_contents, final_rows, materialised
 from tablewright.sources.reader import read_table
 from tablewright.sources.warehouse_log import LANDED_COLUMNS, WarehouseLog, load_warehouse_log
@@ -69,24 +67,22 @@ def _digests(rows: DataFrame) -> DataFrame:
 
 
 def replace_contents(new: DataFrame, touched: DataFrame, database: str, table: str) -> int:
-    """Give the catalog tables in ``touched`` (column ``table_id``) the rows of ``new``; returns how many changed.
+    """Give the catalog tables in ``touched`` the rows of ``new``; returns how many changed.
 
-    Tables that hold these rows already keep their files, as do all that are
-    not in ``touched``; a table without new rows is emptied. After a stop,
+    ``touched`` has each ``table_id`` with the partition its rows are to lie in. Partitions without a table
+    that changes keep their files; a table without new rows is emptied. After a stop,
     the same call does the rest.
     """
     spark = new.sparkSession
     new = materialised(new.select(*REPLAY_COLUMNS))  # it may be computed from the rows it replaces
     stored = spark.table(qualified(database, table)).join(touched, "table_id", "left_semi")
     differs = ~F.col("old.digest").eqNullSafe(F.col("new.digest"))
-    changed = materialised(
-        _digests(stored).alias("old").join(_digests(new).alias("new"), "table_id", "full").where(differs)
-        .select("table_id", F.col("new.digest").isNull().alias("emptied"))
-    )
-    save(new.join(changed, "table_id", "left_semi"), database, table, mode="overwrite_partitions", rebalance=True)
-    for chosen in batched(changed.where("emptied").toLocalIterator(), PARTITIONS_PER_PASS):
-        drop_partitions(spark, database, table, ["table_id"], chosen)
-    return changed.count()
+    differing = _digests(stored).alias("old").join(_digests(new).alias("new"), "table_id", "full").where(differs).select("table_id")
+    changed = materialised(touched.join(differing, "table_id", "left_semi"))
+    n_changed = changed.count()
+    if n_changed:
+        replace_tables(new, changed, database, table)
+    return n_changed
 
 
 def failed_run_requests(log: WarehouseLog) -> DataFrame:
@@ -140,7 +136,7 @@ def changes_between(log: WarehouseLog, accepted: DataFrame, since: dt.datetime,
 
 def apply_changes(changes: DataFrame, database: str, table: str) -> int:
     """Add and remove the changed rows in stored copies; returns how many tables changed. Changes are applied once."""
-    touched = materialised(changes.select("table_id").distinct())
+    touched = materialised(changes.select("table_id").distinct().withColumn(GROUP, table_group()))
     stored = changes.sparkSession.table(qualified(database, table)).join(touched, "table_id", "left_semi")
     signed = changes.select(*REPLAY_COLUMNS, F.expr("if(change = 'added', n_copies, -n_copies)").alias("n"))
     counts = stored.select(*REPLAY_COLUMNS, F.lit(1).cast("long").alias("n")).unionByName(signed).groupBy(*REPLAY_COLUMNS).agg(F.sum("n").alias("n"))
@@ -153,7 +149,8 @@ def sync_table_copies(spark: SparkSession, folder: str) -> DataFrame:
     log = load_warehouse_log(spark, folder)
     _, accepted = decisions_and_accepted(log)
     db = create_located_database(spark, "copies")
-    save(contents_at(log, accepted, LAST_UPDATE), db, "copies", partition_cols=["table_id"], rebalance=True)
+    copies = contents_at(log, accepted, LAST_UPDATE).withColumn(GROUP, table_group())
+    save(copies, db, "copies", partition_cols=[GROUP], rebalance=True)
     save(changes_between(log, accepted, LAST_UPDATE, NEW_UPDATE), db, "changes")
     changes = read_table(spark, db, "changes")
     apply_changes(changes, db, "copies")

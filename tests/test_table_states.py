@@ -8,7 +8,7 @@ import pytest
 
 from tablewright import create_located_database, read_table, save
 from tablewright.operators.compaction import table_files
-from tablewright.plans import table_states
+from tablewright.plans import contents, table_states
 from tablewright.plans.replay import REPLAY_COLUMNS, decisions_and_accepted, final_rows
 from tablewright.sources.warehouse_log import LANDED_COLUMNS, load_warehouse_log
 
@@ -95,3 +95,17 @@ def test_copies_follow_the_tables_by_their_changes(spark, case):
     assert got == normal(new.elements()), diff_text(got, normal(new.elements()))
     same = table_states.changes_between(warehouse, accepted, table_states.NEW_UPDATE, table_states.NEW_UPDATE)
     assert same.count() == 0
+
+
+def test_copies_of_all_tables_share_a_fixed_number_of_partitions(spark, monkeypatch):
+    db = create_located_database(spark, "copies")
+    monkeypatch.setattr(table_states, "create_located_database", lambda *_: db)
+    monkeypatch.setattr(contents, "TABLE_GROUPS", 3)
+    table_states.sync_table_copies(spark, data_dir("odd"))
+    log = bf.read_log(data_dir("odd"))
+    want = normal(bf.final_rows(replayed(log, bf.decide(log), table_states.NEW_UPDATE)).elements())
+    copies = read_table(spark, db, "copies")
+    got = spark_rows(copies.select(*REPLAY_COLUMNS))
+    assert got == want, diff_text(got, want)
+    assert copies.select("table_id").distinct().count() > 3
+    assert spark.sql(f"SHOW PARTITIONS {db}.copies").count() <= 3

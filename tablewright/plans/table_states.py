@@ -91,24 +91,42 @@ def failed_run_requests(log: WarehouseLog) -> DataFrame:
     return log.save_requests.join(failed, "run_id", "left_semi").select("request_id").distinct()
 
 
+def tables_saved_to(accepted: DataFrame, requests: DataFrame) -> DataFrame:
+    """``table_id`` of every table that one of the requests wrote to."""
+    return accepted.join(requests, "request_id", "left_semi").select("table_id").distinct()
+
+
 def withdraw_requests(log: WarehouseLog, accepted: DataFrame, withdrawn: DataFrame, database: str, table: str) -> int:
     """Make stored tables hold what they would hold without the withdrawn requests; returns how many changed.
 
     Only tables that such a request wrote to are worked out again: its rows go,
     and rows that it replaced come back unless another request replaced them too.
     """
-    touched = materialised(accepted.join(withdrawn, "request_id", "left_semi").select("table_id").distinct())
+    touched = materialised(tables_saved_to(accepted, withdrawn).withColumn(GROUP, table_group(apart=True)))
     remaining = accepted.join(touched, "table_id", "left_semi").join(withdrawn, "request_id", "left_anti")
     return replace_contents(final_rows(remaining, log.landed_rows), touched, database, table)
 
 
+def store_contents(log: WarehouseLog, accepted: DataFrame, doubtful: DataFrame, database: str, table: str) -> None:
+    """Store what all tables hold after the accepted requests.
+
+    Tables that a ``doubtful`` request wrote to lie apart from the others, which thus
+    keep their files when these requests are withdrawn.
+    """
+    apart = tables_saved_to(accepted, doubtful).withColumn("__apart", F.lit(True))
+    group = F.when(F.col("__apart"), table_group(apart=True)).otherwise(table_group())
+    rows = final_rows(accepted, log.landed_rows).select(*REPLAY_COLUMNS).join(apart, "table_id", "left")
+    save(rows.select(*REPLAY_COLUMNS, group.alias(GROUP)), database, table, partition_cols=[GROUP], rebalance=True)
+
+
 def roll_back_failed_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Store all tables as the whole log leaves them, then undo the saves of failed and killed runs."""
     log = load_warehouse_log(spark, folder)
     _, accepted = decisions_and_accepted(log)
+    failed = materialised(failed_run_requests(log))
     db = create_located_database(spark, "rollback")
-    save(final_rows(accepted, log.landed_rows).select(*REPLAY_COLUMNS), db, "contents", partition_cols=["table_id"], rebalance=True)
-    withdraw_requests(log, accepted, failed_run_requests(log), db, "contents")
+    store_contents(log, accepted, failed, db, "contents")
+    withdraw_requests(log, accepted, failed, db, "contents")
     return read_table(spark, db, "contents").select(*REPLAY_COLUMNS)
 
 

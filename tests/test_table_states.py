@@ -109,3 +109,30 @@ def test_copies_of_all_tables_share_a_fixed_number_of_partitions(spark, monkeypa
     assert got == want, diff_text(got, want)
     assert copies.select("table_id").distinct().count() > 3
     assert spark.sql(f"SHOW PARTITIONS {db}.copies").count() <= 3
+
+
+def test_tables_without_withdrawn_saves_keep_their_files_in_shared_partitions(spark, monkeypatch):
+    monkeypatch.setattr(contents, "TABLE_GROUPS", 2)
+    log = load_warehouse_log(spark, data_dir("odd"))
+    _, accepted = decisions_and_accepted(log)
+    failed = table_states.failed_run_requests(log)
+    touched = {r[0] for r in table_states.tables_saved_to(accepted, failed).collect()}
+    db = create_located_database(spark, "rollback")
+    table_states.store_contents(log, accepted, failed, db, "t")
+
+    def untouched_files():
+        files = read_table(spark, db, "t").select("table_id", "_metadata.file_path").distinct().collect()
+        return {tuple(r) for r in files if r.table_id not in touched}
+
+    first = untouched_files()
+    assert table_states.withdraw_requests(log, accepted, failed, db, "t") > 0
+    assert untouched_files() == first
+    assert len({table for table, _ in first}) > 2
+    assert spark.sql(f"SHOW PARTITIONS {db}.t").count() <= 4
+    # Withdrawing other requests moves their tables out of partitions that they shared.
+    rest = accepted.join(failed, "request_id", "left_anti")
+    late = rest.where("requested_ts >= '2026-05-01'").select("request_id")
+    assert table_states.withdraw_requests(log, rest, late, db, "t") > 0
+    want = spark_rows(final_rows(rest.join(late, "request_id", "left_anti"), log.landed_rows).select(*REPLAY_COLUMNS))
+    got = spark_rows(read_table(spark, db, "t").select(*REPLAY_COLUMNS))
+    assert got == want, diff_text(got, want)
